@@ -6,6 +6,8 @@ Every job takes ``data_dir``, a folder holding ``face_vectors.parquet``,
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vecmatch import DEFAULT_DIM
@@ -21,7 +23,7 @@ from vecmatch.sources.tables import (
 GALLERY_ROOT = "hdfs:///user/faces/gallery/"
 QUERY_ROOT = "hdfs:///user/faces/queries/"
 # Encodings made before this instant form the index that later ones are appended to.
-INDEX_CUTOFF = "2026-01-01 00:00:00"
+INDEX_CUTOFF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 def gallery_rows(spark: SparkSession, data_dir: str, dim: int = DEFAULT_DIM) -> DataFrame:
