@@ -47,34 +47,38 @@ def top_k(scored: DataFrame, k: int, query_keys: Sequence[str] = ("query_id",),
     )
 
 
-def rank_all(scored: DataFrame, query_keys: Sequence[str] = ("query_id",), item_keys: Sequence[str] = ("vec_id",)) -> DataFrame:
-    """Rank every scored pair per query, 1..N by (distance, item keys), without gathering a query in one task.
-
-    The pairs are range-partitioned on (query, distance, item), so one query's rows may
-    span many partitions.  Each row's position inside its sorted partition comes from
-    ``monotonically_increasing_id``; a small per-(partition, query) count table gives
-    each partition's offset within the query, and rank = offset + local position.
+def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "position") -> DataFrame:
+    """Add the 1-based position of each row within its group, ordered by ``order_cols``, without gathering a group in one task.
+
+    Rows are range-partitioned on (group, order), so one group may span many partitions.
+    Each row's place inside its sorted partition comes from ``monotonically_increasing_id``;
+    a small per-(group, partition) count table gives each partition's offset within the
+    group, and position = offset + place.  The sorted rows are checkpointed so both uses
+    read the same partitioning.
     """
-    qk, ik = list(query_keys), list(item_keys)
-    order = [F.col(c) for c in qk] + [F.col("distance")] + [F.col(c) for c in ik]
-    checkpoint_dir(scored.sparkSession)
+    gk = list(group_cols)
+    order = [F.col(c) for c in gk] + [F.col(c) for c in order_cols]
+    checkpoint_dir(df.sparkSession)
     ranged = (
-        scored.repartitionByRange(*order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
         .checkpoint(eager=True)
     )
-    stats = ranged.groupBy(*qk, "_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*qk).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = ranged.groupBy(*gk, "_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*gk).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return ranked_join(ranged, offsets, qk, ik)
+    joined = ranged.join(offsets.select(*gk, "_pid", "_first", "_offset"), on=gk + ["_pid"])
+    pos = F.col("_mid") - F.col("_first") + F.col("_offset") + F.lit(1)
+    return joined.withColumn(name, pos).drop("_mid", "_pid", "_first", "_offset")
 
 
-def ranked_join(ranged: DataFrame, offsets: DataFrame, qk: list[str], ik: list[str]) -> DataFrame:
-    joined = ranged.join(offsets.select(*qk, "_pid", "_first", "_offset"), on=qk + ["_pid"])
-    rank = (F.col("_mid") - F.col("_first") + F.col("_offset") + F.lit(1)).cast("int")
-    return joined.select(*qk, rank.alias("rank"), *ik, "distance")
+def rank_all(scored: DataFrame, query_keys: Sequence[str] = ("query_id",), item_keys: Sequence[str] = ("vec_id",)) -> DataFrame:
+    """Rank every scored pair per query, 1..N by (distance, item keys), without gathering a query in one task."""
+    qk, ik = list(query_keys), list(item_keys)
+    ranked = positions(scored, qk, ["distance"] + ik, "rank")
+    return ranked.select(*qk, F.col("rank").cast("int").alias("rank"), *ik, "distance")
 
 
 def guarded_pairs(gallery: DataFrame, queries: DataFrame, on_mismatch: float | None = None, **kwargs) -> DataFrame:
