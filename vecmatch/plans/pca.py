@@ -188,3 +188,21 @@ def pca_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
     pca_ops.append_projections(target, stored, new)
     pca_ops.append_projections(target, stored, new)
     return spark.read.parquet(f"{target}/projections").join(new.select("vec_id"), "vec_id", "left_semi")
+
+
+def method_comparison_report(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Exact, cluster and PCA search compared on every query: hits in the exact top ten,
+    recall, vectors scored and the share of the gallery that is."""
+    cindex, cresult, _ = cluster_index(spark, data_dir)
+    pindex, _ = fitted_index(spark, data_dir)
+    q = common.queries(spark, data_dir).checkpoint(eager=True)
+    n = int(cresult.sizes.sum())
+    exact = search_ops.exact_search(common.gallery_rows(spark, data_dir), q, k).checkpoint(eager=True)
+    probes = ivf.fixed_probes(ivf.rank_clusters(cindex, q), 3)
+    methods = {
+        "exact": exact,
+        "cluster": ivf.search_probed(cindex, q, probes, k),
+        "pca": pca_ops.pca_search(pindex, q, k),
+    }
+    candidates = {"exact": n, "cluster": ivf.probe_lists(probes).select("query_id", "candidates"), "pca": n}
+    return ev.compare_methods(exact, methods, candidates, n, k)
