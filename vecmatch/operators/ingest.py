@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vecmatch.operators import encode
 from vecmatch.operators.search import positions
+from vecmatch.session import materialize
 from vecmatch.sources.storage import committed_children
 
 ADDED_SCHEMA = "vec_id bigint, path string, face_idx int, embedding array<double>, model string, encoded_at timestamp"
@@ -63,7 +64,7 @@ def encode_and_append(
         .join(earlier_faces.distinct(), "path", "left_anti")
         .join(earlier_rejected.distinct(), "path", "left_anti")
     )
-    encoded = encode.encode_images(todo, encoder_factory).checkpoint(eager=True)
+    encoded = materialize(encode.encode_images(todo, encoder_factory))
     faces = encode.faces_of(encoded)
     numbered = positions(faces, [], ["path", "face_idx"], "_pos")
     base = F.lit(first_free_id) if isinstance(first_free_id, int) else first_free_id

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vecmatch.operators import kmeans as km
 from vecmatch.operators.knn import knn_join
+from vecmatch.session import materialize
 
 
 @dataclass
@@ -175,6 +176,6 @@ def append_members(index_path: str, new_members: DataFrame, keys: Sequence[str]
     stored = spark.read.parquet(f"{index_path}/members").select(*keys)
     fresh = new_members.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")
     # materialise before writing: the anti-join reads the folder being appended to
-    fresh = fresh.checkpoint(eager=True)
+    fresh = materialize(fresh)
     fresh.write.mode("append").partitionBy("cluster_id").parquet(f"{index_path}/members")
     return fresh

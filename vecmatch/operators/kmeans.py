@@ -4,7 +4,7 @@ One round is one pass over the gallery.  Inside each task NumPy assigns every
 vector to its nearest centroid under the previous *and* the current centroids
 (so "did it move?" needs no stored assignment), and folds the vectors into K
 partial sums.  Each task emits only K rows; a JVM ``groupBy`` adds the partials
-per cluster with one ``sum`` per element.  Only the K x d centroids reach the
+per (cluster, element).  Only the K x d centroids reach the
 driver, once per round, and each round starts a fresh plan over the gallery,
 which is checkpointed once so that lineage stays flat and lost executors only
 re-read the checkpoint.
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vecmatch.operators.knn import _arrow_matrix
-from vecmatch.session import checkpoint_dir, ship_package
+from vecmatch.session import checkpoint_dir, materialize, ship_package
+from vecmatch.sources.storage import committed_children
 
 CENTROID_SCHEMA = "cluster_id int, size bigint, centroid array<double>"
 
@@ -116,23 +117,22 @@ def lloyd_pass(vectors: DataFrame, current: np.ndarray, previous: np.ndarray | N
             }
         )
 
+    # long form: one row per (cluster, slot) where slots 0..d-1 are element sums and
+    # d, d+1, d+2 are count, cost and moves; a plain sum per key finishes the round
     partial = vectors.select(vec).mapInArrow(run, schema)
-    total = partial.groupBy("cluster_id").agg(
-        F.sum("n").alias("n"),
-        F.array(*[F.sum(F.col("s")[i]) for i in range(d)]).alias("s"),
-        F.sum("cost").alias("cost"),
-        F.sum("moved").alias("moved"),
+    slots = F.concat(F.col("s"), F.array(F.col("n").cast("double"), F.col("cost"), F.col("moved").cast("double")))
+    total = (
+        partial.select("cluster_id", F.posexplode(slots).alias("slot", "v"))
+        .groupBy("cluster_id", "slot")
+        .agg(F.sum("v").alias("v"))
     )
-    sizes = np.zeros(K, dtype=np.int64)
-    sums = np.zeros((K, d))
-    cost = 0.0
-    moved = 0
+    table = np.zeros((K, d + 3))
     for r in total.collect():
-        i = r["cluster_id"] - 1
-        sizes[i] = r["n"]
-        sums[i] = r["s"]
-        cost += r["cost"]
-        moved += r["moved"]
+        table[r["cluster_id"] - 1, r["slot"]] = r["v"]
+    sums = table[:, :d]
+    sizes = np.rint(table[:, d]).astype(np.int64)
+    cost = float(table[:, d + 1].sum())
+    moved = int(np.rint(table[:, d + 2].sum()))
     bc.unpersist()
     return RoundStats(sizes, sums, cost, int(moved))
 
@@ -186,18 +186,7 @@ class RoundLog:
     def _saved_rounds(self) -> list[int]:
         if self.folder is None:
             return []
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return []
-        rounds = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("round=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                rounds.append(int(name.split("=", 1)[1]))
-        return sorted(rounds)
+        return [int(n.split("=", 1)[1]) for n in committed_children(self.spark, self.folder, "round=")]
 
     def load(self, r: int) -> np.ndarray:
         rows = self.spark.read.parquet(self._path(r)).orderBy("cluster_id").collect()
@@ -236,7 +225,7 @@ def seed_centroids(vectors: DataFrame, n_clusters: int, seed: int = 42, key: str
 def persist_for_iteration(vectors: DataFrame, vec: str = "embedding", keep: Sequence[str] = ()) -> DataFrame:
     """Checkpoint the vectors into the shared checkpoint folder before iterating over them."""
     checkpoint_dir(vectors.sparkSession)
-    return vectors.select(*keep, vec).checkpoint(eager=True)
+    return materialize(vectors.select(*keep, vec), "iteration-input")
 
 
 def kmeans_fit(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vecmatch.operators.knn import _arrow_matrix, knn_join
-from vecmatch.session import ship_package
+from vecmatch.session import materialize, ship_package
 
 
 def mean_vector(vectors: DataFrame, dim: int, vec: str = "embedding") -> tuple[np.ndarray, int]:
@@ -202,6 +202,6 @@ def append_projections(index_path: str, index: PcaIndex, new_vectors: DataFrame,
     fresh = project(new_vectors.dropDuplicates(list(keys)), index.mean, index.components, keys)
     fresh = fresh.join(stored, list(keys), "left_anti")
     # materialise before writing: the anti-join reads the folder being appended to
-    fresh = fresh.checkpoint(eager=True)
+    fresh = materialize(fresh)
     fresh.write.mode("append").parquet(f"{index_path}/projections")
     return fresh

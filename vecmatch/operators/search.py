@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecmatch.operators.knn import knn_join
-from vecmatch.session import checkpoint_dir
+from vecmatch.session import materialize
 
 
 def exact_search(gallery: DataFrame, queries: DataFrame, k: int = 10, **kwargs) -> DataFrame:
@@ -53,18 +53,19 @@ def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str
     Rows are range-partitioned on (group, order), so one group may span many partitions.
     Each row's place inside its sorted partition comes from ``monotonically_increasing_id``;
     a small per-(group, partition) count table gives each partition's offset within the
-    group, and position = offset + place.  The sorted rows are checkpointed so both uses
-    read the same partitioning.
+    group, and position = offset + place.  The input is written once before the range
+    sort (whose sampling pass would otherwise recompute it), and the numbered rows are
+    written once so that both uses read the same numbers.
     """
     gk = list(group_cols)
     order = [F.col(c) for c in gk] + [F.col(c) for c in order_cols]
-    checkpoint_dir(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(*order)
+    ranged = materialize(
+        materialize(df, "position-input")
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
-        .checkpoint(eager=True)
+        .withColumn("_pid", F.shiftright(F.col("_mid"), 33)),
+        "position-sorted",
     )
     stats = ranged.groupBy(*gk, "_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*gk).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -22,7 +22,7 @@ from vecmatch.operators import search as search_ops
 from vecmatch.operators.knn import knn_join
 from vecmatch.plans import common
 from vecmatch.plans.clustering import fitted_index as cluster_index
-from vecmatch.session import work_dir
+from vecmatch.session import materialize, work_dir
 
 N_COMPONENTS = 7
 K = 10
@@ -111,9 +111,9 @@ def recall_by_components(spark: SparkSession, data_dir: str, choices=COMPONENT_C
     g = common.gallery(spark, data_dir).select("vec_id", "embedding")
     q = common.queries(spark, data_dir)
     full = pca_ops.pca_fit(g, DEFAULT_DIM, DEFAULT_DIM)
-    gp = pca_ops.project(g, full.mean, full.components, ["vec_id"]).checkpoint(eager=True)
-    qp = pca_ops.project(q, full.mean, full.components, ["query_id"]).checkpoint(eager=True)
-    exact = search_ops.exact_search(common.gallery_rows(spark, data_dir), q, k).checkpoint(eager=True)
+    gp = materialize(pca_ops.project(g, full.mean, full.components, ["vec_id"]))
+    qp = materialize(pca_ops.project(q, full.mean, full.components, ["query_id"]))
+    exact = materialize(search_ops.exact_search(common.gallery_rows(spark, data_dir), q, k))
     n_queries = q.count()
     out = None
     for m in choices:
@@ -195,9 +195,9 @@ def method_comparison_report(spark: SparkSession, data_dir: str, k: int = K) ->
     recall, vectors scored and the share of the gallery that is."""
     cindex, cresult, _ = cluster_index(spark, data_dir)
     pindex, _ = fitted_index(spark, data_dir)
-    q = common.queries(spark, data_dir).checkpoint(eager=True)
+    q = materialize(common.queries(spark, data_dir))
     n = int(cresult.sizes.sum())
-    exact = search_ops.exact_search(common.gallery_rows(spark, data_dir), q, k).checkpoint(eager=True)
+    exact = materialize(search_ops.exact_search(common.gallery_rows(spark, data_dir), q, k))
     probes = ivf.fixed_probes(ivf.rank_clusters(cindex, q), 3)
     methods = {
         "exact": exact,

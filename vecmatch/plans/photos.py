@@ -24,7 +24,7 @@ from vecmatch.operators.knn import knn_join
 from vecmatch.operators.search import rank_all
 from vecmatch.operators.upkeep import newest_per_face
 from vecmatch.plans import common
-from vecmatch.session import work_dir
+from vecmatch.session import materialize, work_dir
 from vecmatch.sources import photos as photo_src
 from vecmatch.sources import rankings
 from vecmatch.sources.storage import committed_children
@@ -64,7 +64,7 @@ def encode_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = photo_src.image_files(common.photos(spark, data_dir), "hdfs:///user/faces/")
     out = work_dir(spark, "encoded-photos")
-    encoded = encode.encode_images(files, _encoder(None)).checkpoint(eager=True)
+    encoded = materialize(encode.encode_images(files, _encoder(None)))
     encode.errors_of(encoded).write.mode("overwrite").parquet(f"{out}/unreadable")
     encode.faces_of(encoded).write.mode("overwrite").parquet(f"{out}/faces")
     return spark.read.parquet(f"{out}/faces")
@@ -80,11 +80,10 @@ def photo_exact_match(spark: SparkSession, data_dir: str, k: int = K) -> DataFra
 
 
 def _exact_photo_rankings(spark: SparkSession, data_dir: str, k: int, save: bool):
-    gallery = decoded_faces(spark, data_dir, common.GALLERY_ROOT).checkpoint(eager=True)
-    queries = (
+    gallery = materialize(decoded_faces(spark, data_dir, common.GALLERY_ROOT))
+    queries = materialize(
         decoded_faces(spark, data_dir, common.QUERY_ROOT)
         .select(F.col("path").alias("query_path"), F.col("face_idx").alias("query_face"), "embedding")
-        .checkpoint(eager=True)
     )
     keys = ("query_path", "query_face")
     top = photo_ops.photo_match_min(queries, gallery, k, query_keys=keys)
@@ -99,7 +98,7 @@ def _exact_photo_rankings(spark: SparkSession, data_dir: str, k: int, save: bool
 def ranking_text_export(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Write the ten-photo rankings as text, one file per query face; return the written lines."""
     top, _ = _exact_photo_rankings(spark, data_dir, k, save=False)
-    lines = rankings.with_lines(top.checkpoint(eager=True))
+    lines = rankings.with_lines(materialize(top))
     rankings.write_text(lines, work_dir(spark, "ranking-text"), ("query_path", "query_face"))
     return lines.select("query_path", "query_face", "rank", "line")
 
@@ -171,9 +170,9 @@ def _built(spark: SparkSession, data_dir: str, kind: str) -> str:
 def photo_cluster_search(spark: SparkSession, data_dir: str, nprobe: int = 3, k: int = K) -> DataFrame:
     """Search the saved photo cluster index with every decoded query face; save each ranking as text."""
     index = ivf.read_index(spark, _built(spark, data_dir, "cluster"))
-    queries = decoded_faces(spark, data_dir, common.QUERY_ROOT).select(
+    queries = materialize(decoded_faces(spark, data_dir, common.QUERY_ROOT).select(
         F.col("path").alias("query_path"), F.col("face_idx").alias("query_face"), "embedding"
-    ).checkpoint(eager=True)
+    ))
     keys = ("query_path", "query_face")
     ranked = ivf.rank_clusters(index, queries, keys)
     probes = ivf.fixed_probes(ranked, nprobe)
@@ -181,7 +180,7 @@ def photo_cluster_search(spark: SparkSession, data_dir: str, nprobe: int = 3, k:
     q = queries.join(lists.select(*keys, "probes"), list(keys))
     members = ivf.probed_members(index, probes)
     whole = knn_join(q, members, None, query_keys=keys, item_keys=("path", "face_idx"), probe_col="probes", cluster_col="cluster_id")
-    ranked_all = rank_all(whole, keys, ("path", "face_idx")).checkpoint(eager=True)
+    ranked_all = materialize(rank_all(whole, keys, ("path", "face_idx")))
     folder = work_dir(spark, "photo-cluster-rankings")
     rankings.write_text(rankings.with_lines(ranked_all), folder, keys)
     return ranked_all.filter(F.col("rank") <= k).select("query_path", "query_face", "rank", "path", "face_idx", "distance")
@@ -189,7 +188,7 @@ def photo_cluster_search(spark: SparkSession, data_dir: str, nprobe: int = 3, k:
 
 def photo_pca_index_build(spark: SparkSession, data_dir: str, n_components: int = N_COMPONENTS) -> DataFrame:
     """Decode gallery photos; save the mean face, the top seven components and every face's projection."""
-    faces = decoded_faces(spark, data_dir, common.GALLERY_ROOT).select("path", "face_idx", "embedding").checkpoint(eager=True)
+    faces = materialize(decoded_faces(spark, data_dir, common.GALLERY_ROOT).select("path", "face_idx", "embedding"))
     index = pca_ops.pca_fit(faces, n_components, DEFAULT_DIM)
     index.projected = pca_ops.project(faces, index.mean, index.components, ["path", "face_idx"])
     pca_ops.write_index(index, spark, _photo_index_path(spark, data_dir, "pca"))
@@ -204,6 +203,6 @@ def photo_pca_search(spark: SparkSession, data_dir: str, k: int = K) -> DataFram
     )
     keys = ("query_path", "query_face")
     q = pca_ops.project(queries, index.mean, index.components, list(keys))
-    top = knn_join(q, index.projected, k, query_keys=keys, item_keys=("path", "face_idx")).checkpoint(eager=True)
+    top = materialize(knn_join(q, index.projected, k, query_keys=keys, item_keys=("path", "face_idx")))
     rankings.write_text(rankings.with_lines(top), work_dir(spark, "photo-pca-rankings"), keys)
     return top.select("query_path", "query_face", "rank", "path", "face_idx", "distance")

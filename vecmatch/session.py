@@ -71,3 +71,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint folder for the outputs of one job run."""
     return os.path.join(checkpoint_dir(spark), "vecmatch", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet below the checkpoint folder and return the table read back.
+
+    This cuts lineage like ``checkpoint()`` but computes the input only once, and later
+    scans read columnar files; the folder lies in the shared checkpoint location, so a
+    lost executor only costs re-reading it.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -23,6 +23,7 @@ from vecmatch.operators import kmeans as km
 from vecmatch.operators.search import exact_search
 from vecmatch.operators.upkeep import CURRENT_COLUMNS, newest_per_face
 from vecmatch.sources.storage import committed_children
+from vecmatch.session import materialize
 
 
 def part_name(batch_id: int) -> str:
@@ -94,7 +95,7 @@ def assign_arrivals(stream: DataFrame, centroids, index_members: str, out: str,
         rows = batch.filter(is_valid_vector("embedding", dim)).dropDuplicates(["vec_id"])
         stored = spark.read.parquet(index_members).select("vec_id")
         todo = rows.join(stored, "vec_id", "left_anti").select("vec_id", "path", "face_idx", "embedding")
-        members = km.assign(todo, centroids, ["vec_id", "path", "face_idx"], keep_vector=True).checkpoint(eager=True)
+        members = materialize(km.assign(todo, centroids, ["vec_id", "path", "face_idx"], keep_vector=True))
         members.write.mode("append").partitionBy("cluster_id").parquet(index_members)
 
     run_to_end(stream, handle, os.path.join(out, "_checkpoint"))
