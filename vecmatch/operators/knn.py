@@ -409,12 +409,14 @@ def _block_strategy(queries, gallery, spec, schema, query_bytes, gallery_bytes,
         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
     )
 
+    empty = to_arrow_schema(schema).empty_table().to_pandas()
+
     def run(qpdf: pd.DataFrame, gpdf: pd.DataFrame) -> pd.DataFrame:
         if not len(qpdf) or not len(gpdf):
-            return pd.DataFrame({c: [] for c in columns})
+            return empty
         pack = QueryPack(qpdf, spec)
         frames = list(_finish(_score_all(pack, iter([_gallery_from_pandas(gpdf, spec)]), spec), pack, spec, columns))
-        return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame({c: [] for c in columns})
+        return pd.concat(frames, ignore_index=True) if frames else empty
 
     return q.groupBy("_qb", "_gb").cogroup(g.groupBy("_qb", "_gb")).applyInPandas(run, schema)
 
