@@ -107,3 +107,9 @@ def test_storage_round_trip_and_append(spark, sf001):
     assert stored == direct
     appended = clustering.cluster_index_append(spark, sf001).toPandas()
     assert appended["vec_id"].is_unique and len(appended) > 0
+
+
+def test_cluster_balance(spark, sf001):
+    rows = clustering.cluster_balance(spark, sf001).collect()
+    assert abs(sum(r.share for r in rows) - 1.0) < 1e-12
+    assert all(r.max_distance >= r.mean_distance for r in rows if r.size)

@@ -188,3 +188,21 @@ def cluster_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(new_ids, "vec_id", "left_semi")
         .select("vec_id", "cluster_id", "centroid_distance")
     )
+
+
+def cluster_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster: size, its share of the gallery, and the mean and largest member distance to the centroid.
+
+    A cluster that holds a large share of the gallery makes every query probing it
+    score that share, so this report shows when the index needs more clusters.
+    """
+    index, result, _ = fitted_index(spark, data_dir)
+    n = float(max(1, int(result.sizes.sum())))
+    stats = index.members.groupBy("cluster_id").agg(
+        F.avg("centroid_distance").alias("mean_distance"), F.max("centroid_distance").alias("max_distance")
+    )
+    return (
+        index.centroids.select("cluster_id", "size")
+        .join(stats, "cluster_id", "left")
+        .select("cluster_id", "size", (F.col("size") / F.lit(n)).alias("share"), "mean_distance", "max_distance")
+    )
