@@ -483,14 +483,14 @@ def knn_join(
     extras = list(spec.item_extras)
     if spec.k is None and unique_pairs:
         return partial
-    # one row per (query, item): the smallest partial distance, with its extras
-    best = F.min(F.struct(F.col("distance"), *[F.col(e) for e in extras])).alias("_best")
-    merged = (
-        partial.repartition(*[F.col(c) for c in qk])
-        .groupBy(*qk, *ik)
-        .agg(best)
-        .select(*qk, *ik, "_best.distance", *[F.col(f"_best.{e}").alias(e) for e in extras])
-    )
+    # one row per (query, item): the smallest partial distance, with its extras; the
+    # shuffle on the query key also serves the window below
+    grouped = partial.repartition(*[F.col(c) for c in qk]).groupBy(*qk, *ik)
+    if extras:
+        best = F.min(F.struct(F.col("distance"), *[F.col(e) for e in extras])).alias("_best")
+        merged = grouped.agg(best).select(*qk, *ik, "_best.distance", *[F.col(f"_best.{e}").alias(e) for e in extras])
+    else:
+        merged = grouped.agg(F.min("distance").alias("distance"))
     if spec.k is None:
         return merged
     w = Window.partitionBy(*qk).orderBy(F.col("distance"), *[F.col(c) for c in ik])
