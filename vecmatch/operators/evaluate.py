@@ -81,3 +81,11 @@ def compare_methods(exact: DataFrame, methods: dict, candidates: dict, gallery_s
         )
         out = r if out is None else out.unionByName(r)
     return out
+
+
+def union_candidates(*candidates: DataFrame, distinct: bool = True, keys: Sequence[str] = ("query_id", "vec_id")) -> DataFrame:
+    """Merge candidate tables of the same columns; with ``distinct`` each (query, item) pair once."""
+    out = candidates[0]
+    for c in candidates[1:]:
+        out = out.unionByName(c)
+    return out.dropDuplicates(list(keys)) if distinct else out

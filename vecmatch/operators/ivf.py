@@ -179,3 +179,8 @@ def append_members(index_path: str, new_members: DataFrame, keys: Sequence[str]
     fresh = materialize(fresh)
     fresh.write.mode("append").partitionBy("cluster_id").parquet(f"{index_path}/members")
     return fresh
+
+
+def attach_clusters(items: DataFrame, members: DataFrame, keys: Sequence[str] = ("vec_id",)) -> DataFrame:
+    """Give each item (for example an image name) the cluster of its vector, joined on the key."""
+    return items.join(members.select(*keys, "cluster_id").dropDuplicates(list(keys)), list(keys), "inner")

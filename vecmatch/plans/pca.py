@@ -162,8 +162,7 @@ def hybrid_candidate_union(spark: SparkSession, data_dir: str, k: int = K) -> Da
     q = common.queries(spark, data_dir)
     from_clusters = ivf.cluster_search(cindex, q, k, 3).select("query_id", "vec_id", "distance")
     from_pca = _full_distances(pca_ops.pca_search(pindex, q, k), common.gallery_rows(spark, data_dir), q)
-    union = from_clusters.unionByName(from_pca).dropDuplicates(["query_id", "vec_id"])
-    return search_ops.top_k(union, k)
+    return search_ops.top_k(ev.union_candidates(from_clusters, from_pca), k)
 
 
 def pca_index_storage(spark: SparkSession, data_dir: str) -> DataFrame:
