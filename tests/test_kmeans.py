@@ -113,3 +113,25 @@ def test_cluster_balance(spark, sf001):
     rows = clustering.cluster_balance(spark, sf001).collect()
     assert abs(sum(r.share for r in rows) - 1.0) < 1e-12
     assert all(r.max_distance >= r.mean_distance for r in rows if r.size)
+
+
+def test_purity_and_photo_lists_match_pandas(spark, sf001):
+    import pandas as pd
+
+    from vecmatch.functions.paths import photo_label
+
+    members = clustering.cluster_assignments(spark, sf001).join(
+        common.gallery(spark, sf001).select("vec_id", "path", photo_label("path").alias("label")), "vec_id"
+    ).toPandas()
+    purity = {r.cluster_id: r for r in clustering.cluster_identity_purity(spark, sf001).collect()}
+    for cid, grp in members.groupby("cluster_id"):
+        labelled = grp["label"].dropna()
+        counts = labelled.value_counts()
+        top = sorted(counts[counts == counts.max()].index, key=lambda s: s.encode())[0] if len(counts) else None
+        r = purity[cid]
+        assert (r.size, r.labelled, r.labels, r.top_label) == (len(grp), len(labelled), labelled.nunique(), top)
+        assert (r.top_share is None) if not len(labelled) else abs(r.top_share - counts.max() / len(labelled)) < 1e-12
+    lists = {r.cluster_id: r.paths for r in clustering.cluster_photo_lists(spark, sf001).collect()}
+    for cid, grp in members.dropna(subset=["path"]).groupby("cluster_id"):
+        assert lists[cid] == sorted(set(grp["path"]), key=lambda s: s.encode())
+    assert pd.notna(members["cluster_id"]).all()

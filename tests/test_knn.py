@@ -110,3 +110,16 @@ def test_valid_gallery_drops_repeats_keeps_reencodings(spark):
         "vec_id bigint, path string, face_idx int, embedding array<double>",
     )
     assert sorted(r.vec_id for r in valid_gallery(df, 2).collect()) == [1, 2]
+
+
+def test_distance_quantiles_rank_error(spark, sf001):
+    from vecmatch.plans import common, search
+
+    q = common.queries(spark, sf001)
+    g = common.gallery(spark, sf001)
+    d = np.sort(np.array([r.distance for r in knn_join(q, g, None).collect()]))
+    for r in search.pair_distance_quantiles(spark, sf001).collect():
+        lo = np.searchsorted(d, r.distance, side="left")
+        hi = np.searchsorted(d, r.distance, side="right")
+        target = r.p * len(d)
+        assert r.distance in d and (lo - 0.001 * len(d) <= target <= hi + 0.001 * len(d))
