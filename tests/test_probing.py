@@ -79,3 +79,14 @@ def test_method_report_laws(spark, sf001):
     assert all(0.0 <= r.recall <= 1.0 for r in rows)
     assert all(r.recall == 1.0 and r.scan_fraction == 1.0 for r in rows if r.method == "exact")
     assert {r.method for r in rows} == {"exact", "cluster", "pca"}
+
+
+def test_routed_strategy_equals_broadcast(spark, sf001):
+    index, _, _ = fitted_index(spark, sf001)
+    q = common.queries(spark, sf001)
+    probes = ivf.fixed_probes(ivf.rank_clusters(index, q), 3)
+    small = ivf.search_probed(index, q, probes, 10)
+    routed = ivf.search_probed(index, q, probes, 10, max_broadcast_bytes=4096, block_bytes=20000)
+    a = {(r.query_id, r.rank): r.vec_id for r in small.collect()}
+    b = {(r.query_id, r.rank): r.vec_id for r in routed.collect()}
+    assert a == b and len(a) > 0

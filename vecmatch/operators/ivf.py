@@ -58,14 +58,14 @@ def centroid_table(index: ClusterIndex) -> DataFrame:
     return index.centroids.filter(F.col("size") > 0).select("cluster_id", F.col("centroid").alias("embedding"), "size")
 
 
-def rank_clusters(index: ClusterIndex, queries: DataFrame, query_keys: Sequence[str] = ("query_id",)) -> DataFrame:
-    """query keys, cluster_id, probe_rank, distance, size for every non-empty cluster.
+def rank_clusters(index: ClusterIndex, queries: DataFrame, query_keys: Sequence[str] = ("query_id",), depth: int | None = None) -> DataFrame:
+    """query keys, cluster_id, probe_rank, distance, size for the ``depth`` nearest non-empty clusters (all by default).
 
-    The centroid table is small (K rows) and the queries are broadcast to it by the
-    k-NN kernel, which also applies the tie rule (lower cluster_id first).
+    The centroid table (K rows) is scored by the k-NN kernel, which also applies the
+    tie rule (lower cluster_id first).
     """
     cents = centroid_table(index)
-    n = max(1, index.centroids.count())
+    n = depth if depth is not None else max(1, index.centroids.count())
     ranked = knn_join(
         queries.select(*query_keys, "embedding"), cents, n,
         query_keys=query_keys, item_keys=("cluster_id",), item_extras=("size",),
@@ -117,15 +117,23 @@ def search_probed(
     index: ClusterIndex,
     queries: DataFrame,
     probes: DataFrame,
-    k: int = 10,
+    k: int | None = 10,
     query_keys: Sequence[str] = ("query_id",),
     item_keys: Sequence[str] = ("vec_id",),
+    **kwargs,
 ) -> DataFrame:
-    """Top-k of each query among the members of its probed clusters, by full distance."""
+    """Top-k of each query among the members of its probed clusters, by full distance.
+
+    Small query batches are broadcast and each member is scored only for the queries
+    probing its cluster; larger batches are routed to their clusters (see ``knn_join``).
+    """
     lists = probe_lists(probes, query_keys)
     q = queries.select(*query_keys, "embedding").join(lists.select(*query_keys, "probes"), list(query_keys))
     members = probed_members(index, probes)
-    return knn_join(q, members, k, query_keys=query_keys, item_keys=item_keys, probe_col="probes", cluster_col="cluster_id")
+    return knn_join(
+        q, members, k, query_keys=query_keys, item_keys=item_keys, probe_col="probes", cluster_col="cluster_id",
+        cluster_sizes=index.centroids.select("cluster_id", "size"), **kwargs,
+    )
 
 
 def cluster_search(
@@ -136,7 +144,8 @@ def cluster_search(
     probe_ranks: Sequence[int] | None = None,
 ) -> DataFrame:
     """Approximate k-NN: the k nearest members of each query's probed clusters."""
-    probes = fixed_probes(rank_clusters(index, queries), nprobe, probe_ranks)
+    depth = max(probe_ranks) if probe_ranks is not None else nprobe
+    probes = fixed_probes(rank_clusters(index, queries, depth=depth), nprobe, probe_ranks)
     return search_probed(index, queries, probes, k)
 
 

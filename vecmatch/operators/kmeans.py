@@ -31,6 +31,15 @@ from vecmatch.session import checkpoint_dir, materialize, ship_package
 from vecmatch.sources.storage import committed_children
 
 CENTROID_SCHEMA = "cluster_id int, size bigint, centroid array<double>"
+# Largest centroid matrix, in bytes, that is broadcast to the tasks.
+MAX_CENTROID_BYTES = 256 << 20
+
+
+def _broadcast_centroids(spark: SparkSession, *matrices):
+    size = sum(m.nbytes for m in matrices if m is not None)
+    if size > MAX_CENTROID_BYTES:
+        raise ValueError(f"{size} bytes of centroids exceed the broadcast bound {MAX_CENTROID_BYTES}; use fewer clusters")
+    return spark.sparkContext.broadcast(matrices if len(matrices) > 1 else matrices[0])
 
 
 def nearest_centroid(X: np.ndarray, C: np.ndarray, csq: np.ndarray | None = None):
@@ -84,7 +93,7 @@ def lloyd_pass(vectors: DataFrame, current: np.ndarray, previous: np.ndarray | N
     spark = vectors.sparkSession
     ship_package(spark)
     K, d = current.shape
-    bc = spark.sparkContext.broadcast((current, previous))
+    bc = _broadcast_centroids(spark, current, previous)
     schema = _round_schema(d)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,7 +320,7 @@ def assign(vectors: DataFrame, centroids: np.ndarray, keys: Sequence[str], vec:
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(centroids)
+    bc = _broadcast_centroids(spark, centroids)
     fields = [vectors.schema[k] for k in keys]
     fields += [T.StructField("cluster_id", T.IntegerType()), T.StructField("centroid_distance", T.DoubleType())]
     if keep_vector:

@@ -31,6 +31,7 @@ harmless: pairs are de-duplicated by key before ranking.
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from dataclasses import dataclass
 from typing import Iterator, Sequence
@@ -421,6 +422,59 @@ def _block_strategy(queries, gallery, spec, schema, query_bytes, gallery_bytes,
     return q.groupBy("_qb", "_gb").cogroup(g.groupBy("_qb", "_gb")).applyInPandas(run, schema)
 
 
+def _routed_strategy(queries, gallery, spec, schema, cluster_sizes, dim, max_broadcast_bytes, block_bytes):
+    """Cluster search for query batches too big to broadcast: route queries to the clusters they probe.
+
+    Each query row is sent only to its probed clusters.  A cluster is split into
+    ``ceil(size * d * 8 / block_bytes)`` gallery blocks (sizes come from the index), and
+    the queries probing it into ``ceil(count * d * 8 / max_broadcast_bytes)`` query
+    blocks; a ``cogroup`` on (cluster, query block, gallery block) scores each group, so
+    no group outgrows the bounds however large one cluster is.  The per-cluster plan has
+    one row per cluster and is broadcast.
+    """
+    vector_bytes = max(1, dim) * 8
+    local = dataclasses.replace(spec, probe_col=None, cluster_col=None)
+    columns = schema.fieldNames()
+    qk = list(spec.query_keys)
+    routed_q = queries.select(*spec.query_inputs).withColumn("_c", F.explode(spec.probe_col)).drop(spec.probe_col)
+    demand = routed_q.groupBy("_c").agg(F.count(F.lit(1)).alias("_nq"))
+    plan = (
+        cluster_sizes.select(F.col("cluster_id").alias("_c"), F.col("size"))
+        .join(demand, "_c")
+        .select(
+            "_c",
+            F.greatest(F.lit(1), F.ceil(F.col("size") * vector_bytes / F.lit(block_bytes))).cast("int").alias("_gs"),
+            F.greatest(F.lit(1), F.ceil(F.col("_nq") * vector_bytes / F.lit(max_broadcast_bytes))).cast("int").alias("_qs"),
+        )
+    )
+    plan = F.broadcast(plan)
+    q = (
+        routed_q.join(plan, "_c")
+        .withColumn("_qb", F.pmod(F.xxhash64(*qk), F.col("_qs")).cast("int"))
+        .withColumn("_gb", F.explode(F.sequence(F.lit(0), F.col("_gs") - 1)))
+        .drop("_qs", "_gs")
+    )
+    items = [c for c in spec.item_inputs if c != spec.cluster_col]
+    g = (
+        gallery.select(*items, F.col(spec.cluster_col).alias("_c"))
+        .join(plan, "_c")
+        .withColumn("_gb", F.pmod(F.xxhash64(*spec.item_keys), F.col("_gs")).cast("int"))
+        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_qs") - 1)))
+        .drop("_qs", "_gs")
+    )
+    empty = to_arrow_schema(schema).empty_table().to_pandas()
+
+    def run(qpdf: pd.DataFrame, gpdf: pd.DataFrame) -> pd.DataFrame:
+        if not len(qpdf) or not len(gpdf):
+            return empty
+        pack = QueryPack(qpdf, local)
+        frames = list(_finish(_score_all(pack, iter([_gallery_from_pandas(gpdf, local)]), local), pack, local, columns))
+        return pd.concat(frames, ignore_index=True) if frames else empty
+
+    keys = ["_c", "_qb", "_gb"]
+    return q.groupBy(*keys).cogroup(g.groupBy(*keys)).applyInPandas(run, schema)
+
+
 def knn_join(
     queries: DataFrame,
     gallery: DataFrame,
@@ -435,6 +489,7 @@ def knn_join(
     probe_col: str | None = None,
     cluster_col: str | None = None,
     item_extras: Sequence[str] = (),
+    cluster_sizes: DataFrame | None = None,
     rank: bool = True,
     unique_pairs: bool = False,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
@@ -449,7 +504,9 @@ def knn_join(
     from 1 by (distance, item keys).  ``exclude_equal`` lists (query column, item
     column) pairs whose equal non-null values forbid a pair (for example a vector
     and itself).  ``probe_col``/``cluster_col`` restrict each query to items whose
-    cluster is in its probe list.  ``unique_pairs=True`` promises one vector per
+    cluster is in its probe list; with ``cluster_sizes`` (cluster_id, size) a query
+    side too big to broadcast is routed to its probed clusters instead of meeting the
+    whole gallery.  ``unique_pairs=True`` promises one vector per
     key on both sides, which lets radius and exhaustive modes skip the final merge.
     """
     if k is not None and k < 1:
@@ -468,13 +525,21 @@ def knn_join(
     )
     ship_package(gallery.sparkSession)
     schema = _output_schema(queries, gallery, spec)
-    _, q_bytes = _vector_bytes(queries, query_vec)
+    n_q, q_bytes = _vector_bytes(queries, query_vec)
     if strategy == "auto":
-        strategy = "broadcast" if q_bytes <= max_broadcast_bytes else "blocks"
+        if q_bytes <= max_broadcast_bytes:
+            strategy = "broadcast"
+        elif probe_col and cluster_col and cluster_sizes is not None:
+            strategy = "routed"
+        else:
+            strategy = "blocks"
     if strategy == "broadcast":
         if q_bytes > max_broadcast_bytes:
             raise ValueError(f"query side of {q_bytes} bytes exceeds the broadcast bound {max_broadcast_bytes}")
         partial = _broadcast_strategy(queries, gallery, spec, schema)
+    elif strategy == "routed":
+        dim = q_bytes // max(1, n_q * 8)
+        partial = _routed_strategy(queries, gallery, spec, schema, cluster_sizes, dim, max_broadcast_bytes, block_bytes)
     else:
         _, g_bytes = _vector_bytes(gallery, item_vec)
         partial = _block_strategy(queries, gallery, spec, schema, q_bytes, g_bytes, max_broadcast_bytes, block_bytes)
