@@ -12,7 +12,7 @@ def _vectors(spark, rows):
 
 
 def brute_lloyd(X, C, max_iter=100):
-    """Reference Lloyd's algorithm: ties to the lowest index, empty clusters keep their centroid."""
+    """Plain NumPy Lloyd's algorithm: ties to the lowest index, empty clusters keep their centroid."""
     def assign(C):
         d = ((X[:, None, :] - C[None, :, :]) ** 2).sum(-1)
         return d.argmin(1), d.min(1)

@@ -28,8 +28,8 @@ def test_probe_choices(spark):
     assert [r.cluster_id for r in ranked.orderBy("probe_rank").collect()] == [1, 2, 3, 4, 5]
     three = ivf.probe_lists(ivf.fixed_probes(ranked, 3)).first()
     assert three.candidates == 6
-    original = ivf.probe_lists(ivf.fixed_probes(ranked, None, (1, 3, 4))).first()
-    assert original.candidates == 9
+    skip_second = ivf.probe_lists(ivf.fixed_probes(ranked, None, (1, 3, 4))).first()
+    assert skip_second.candidates == 9
     adaptive = ivf.adaptive_probes(ranked, 1, 10).orderBy("probe_rank").collect()
     assert [r.cluster_id for r in adaptive] == [1, 2, 3, 4] and sum(r.size for r in adaptive) == 12
     cands = ivf.probe_candidates(index, ivf.fixed_probes(ranked, 3)).collect()

@@ -112,7 +112,7 @@ def cluster_member_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_photo_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's distinct member photo paths, ascending, as the original tool stored clusters."""
+    """Each cluster's distinct member photo paths, ascending: the cluster as a list of photos."""
     index, _, _ = fitted_index(spark, data_dir)
     return (
         index.members.filter(F.col("path").isNotNull())
