@@ -17,11 +17,13 @@ N_CLUSTERS = 10
 VALID = "len(embedding) = 128 AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))"
 
 
-def _fit(rounds: int = ROUNDS, n_clusters: int = N_CLUSTERS) -> str:
+def _fit(rounds: int = ROUNDS, n_clusters: int = N_CLUSTERS, gallery_filter: str = "TRUE") -> str:
     """CTEs ending in fit_centroids(cluster_id, centroid, size, rounds, converged) and
-    fit_members(vec_id, cluster_id, centroid_distance)."""
+    fit_members(vec_id, cluster_id, centroid_distance), over the valid gallery rows
+    passing ``gallery_filter``."""
     parts = [
-        f"g AS MATERIALIZED (SELECT DISTINCT ON (vec_id) vec_id, path, face_idx, embedding FROM face_vectors WHERE {VALID})",
+        f"g AS MATERIALIZED (SELECT * FROM (SELECT DISTINCT ON (vec_id) vec_id, path, face_idx, embedding, encoded_at "
+        f"FROM face_vectors WHERE {VALID}) WHERE {gallery_filter})",
         "cells AS MATERIALIZED (SELECT vec_id, generate_subscripts(embedding, 1) AS pos, unnest(embedding) AS v FROM g)",
         f"c0 AS MATERIALIZED (SELECT CAST(row_number() OVER (ORDER BY vec_id) AS INTEGER) AS cluster_id, embedding AS centroid "
         f"FROM g ORDER BY vec_id LIMIT {n_clusters})",
@@ -167,3 +169,32 @@ CLUSTER_IDENTITY_PURITY_SQL = _fit() + (
     "FROM (SELECT cluster_id, CAST(count(*) AS BIGINT) AS size, CAST(count(label) AS BIGINT) AS labelled, "
     "CAST(count(DISTINCT label) AS BIGINT) AS labels FROM lab GROUP BY cluster_id) s LEFT JOIN top USING (cluster_id)"
 )
+
+KMEANS_ROUND_TRACE_SQL = _fit() + (
+    ",\ncosts AS MATERIALIZED ("
+    + " UNION ALL ".join(f"SELECT {r} AS r, sum(d * d) AS cost FROM a{r}" for r in range(1, ROUNDS + 1))
+    + ")"
+    "\nSELECT CAST(m.r AS INTEGER) AS round, CAST(m.moved AS BIGINT) AS moved, CAST((SELECT count(*) FROM g) AS BIGINT) AS total, "
+    "c.cost FROM moves m JOIN costs c USING (r) WHERE m.r <= (SELECT r FROM stop)"
+)
+
+KMEANS_RESUME_AFTER_STOP_SQL = _fit() + "\nSELECT cluster_id, size, centroid FROM fit_centroids"
+
+_BEFORE_CUTOFF = "encoded_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+
+_NEAREST_SAVED = (
+    ",\nlater AS MATERIALIZED (SELECT DISTINCT ON (vec_id) vec_id, embedding FROM face_vectors WHERE "
+    f"{VALID} AND NOT ({_BEFORE_CUTOFF})),\n"
+    "placed AS MATERIALIZED (SELECT vec_id, cluster_id, d AS centroid_distance FROM (SELECT l.vec_id, c.cluster_id, "
+    "list_distance(l.embedding, c.centroid) AS d, row_number() OVER (PARTITION BY l.vec_id ORDER BY "
+    "list_distance(l.embedding, c.centroid), c.cluster_id) AS rn FROM later l CROSS JOIN fit_centroids c) WHERE rn = 1)"
+)
+
+CLUSTER_INDEX_APPEND_SQL = _fit(gallery_filter=_BEFORE_CUTOFF) + _NEAREST_SAVED + (
+    "\nSELECT vec_id, cluster_id, centroid_distance FROM placed"
+)
+
+STREAMING_CLUSTER_ASSIGNMENT_SQL = _fit(gallery_filter=_BEFORE_CUTOFF) + _NEAREST_SAVED + (
+    "\nSELECT vec_id, cluster_id, centroid_distance FROM fit_members UNION ALL "
+    "SELECT vec_id, cluster_id, centroid_distance FROM placed"
+)
