@@ -91,3 +91,13 @@ def test_ranking_text_round_trip(spark):
     got = sorted((r.query_path, int(r.query_face), r.rank, r.path, r.distance) for r in back.collect())
     want = sorted(tuple(r) for r in ranking.collect())
     assert got == want
+
+
+def test_rss_block_strategy_equals_broadcast(spark, sf001):
+    from vecmatch.plans import photos as photo_plans
+
+    q = photo_plans._query_photo_faces(spark, sf001).withColumnRenamed("query_path", "path")
+    g = photo_plans._current_gallery_faces(spark, sf001)
+    small = {(r.query_path, r.rank): (r.path, r.distance) for r in photo_match_rss(q, g, 10).collect()}
+    blocks = {(r.query_path, r.rank): (r.path, r.distance) for r in photo_match_rss(q, g, 10, max_broadcast_bytes=4096, block_bytes=100000).collect()}
+    assert small == blocks and len(small) > 0
