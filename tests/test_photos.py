@@ -101,3 +101,40 @@ def test_rss_block_strategy_equals_broadcast(spark, sf001):
     small = {(r.query_path, r.rank): (r.path, r.distance) for r in photo_match_rss(q, g, 10).collect()}
     blocks = {(r.query_path, r.rank): (r.path, r.distance) for r in photo_match_rss(q, g, 10, max_broadcast_bytes=4096, block_bytes=100000).collect()}
     assert small == blocks and len(small) > 0
+
+
+def test_folder_scan_and_ranking_files(spark):
+    import os
+
+    from vecmatch.functions.vectors import as_double_array, dot, subtract
+
+    folder = work_dir(spark, "test-folder")
+    os.makedirs(os.path.join(folder, "sub"))
+    # made-up photo files in the stand-in format, one nested, plus a hidden and a temporary file
+    for name, faces in [("a_1.jpg", [[1.0, 0.0]]), ("sub/b c_2.png", [[0.0, 1.0], [1.0, 1.0]]), (".hidden.jpg", [[0.0, 0.0]]), ("_tmp_1.jpg", [[0.0, 0.0]])]:
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(fvx(2, faces))
+    files = photo_src.read_image_folder(spark, folder)
+    names = sorted(os.path.basename(r.path) for r in files.collect())
+    assert names == ["a_1.jpg", "b c_2.png"]
+    faces = encode.faces_of(encode.encode_images(files, encode.FvxStubEncoder)).collect()
+    assert len(faces) == 3
+
+    ranking = spark.createDataFrame([("q", 1, 7, 0.5), ("q", 2, 3, 0.75)], "query_id string, rank int, vec_id bigint, distance double")
+    target = work_dir(spark, "test-ranking")
+    rankings.write_ranking(ranking, target)
+    assert sorted(rankings.read_ranking(spark, target).collect()) == sorted(ranking.collect())
+
+    row = spark.createDataFrame([([1.0, 2.0], [3.0, 5.0])], "a array<float>, b array<double>").select(
+        subtract(as_double_array("a"), "b").alias("d"), dot(as_double_array("a"), "b").alias("p")
+    ).first()
+    assert row.d == [-2.0, -3.0] and row.p == 13.0
+
+
+def test_attach_clusters(spark):
+    from vecmatch.operators.ivf import attach_clusters
+
+    items = spark.createDataFrame([(1, "a_1.jpg"), (2, "b_1.jpg"), (3, "c_1.jpg")], "vec_id bigint, path string")
+    members = spark.createDataFrame([(1, 4), (2, 9), (2, 9)], "vec_id bigint, cluster_id int")
+    got = sorted((r.path, r.cluster_id) for r in attach_clusters(items, members).collect())
+    assert got == [("a_1.jpg", 4), ("b_1.jpg", 9)]
