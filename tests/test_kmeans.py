@@ -135,3 +135,13 @@ def test_purity_and_photo_lists_match_pandas(spark, sf001):
     for cid, grp in members.dropna(subset=["path"]).groupby("cluster_id"):
         assert lists[cid] == sorted(set(grp["path"]), key=lambda s: s.encode())
     assert pd.notna(members["cluster_id"]).all()
+
+
+def test_round_partials_added_on_executors_match(spark, sf001, monkeypatch):
+    g = common.gallery(spark, sf001).select("vec_id", "embedding").repartition(4)
+    start = km.lowest_key_start(g, 10)
+    direct = km.lloyd_pass(g, start, start[::-1].copy())
+    monkeypatch.setattr(km, "MAX_DIRECT_PARTIALS", 0)
+    shuffled = km.lloyd_pass(g, start, start[::-1].copy())
+    assert list(direct.sizes) == list(shuffled.sizes) and direct.moved == shuffled.moved
+    assert np.allclose(direct.sums, shuffled.sums, atol=1e-12) and np.isclose(direct.cost, shuffled.cost)

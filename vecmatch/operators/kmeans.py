@@ -31,6 +31,9 @@ from vecmatch.session import checkpoint_dir, materialize, ship_package
 from vecmatch.sources.storage import committed_children
 
 CENTROID_SCHEMA = "cluster_id int, size bigint, centroid array<double>"
+# Most partial values (tasks x clusters x (d + 3)) fetched as they are; beyond it a
+# groupBy adds the partials on the executors.
+MAX_DIRECT_PARTIALS = 1 << 20
 # Largest centroid matrix, in bytes, that is broadcast to the tasks.
 MAX_CENTROID_BYTES = 256 << 20
 
@@ -126,18 +129,23 @@ def lloyd_pass(vectors: DataFrame, current: np.ndarray, previous: np.ndarray | N
             }
         )
 
-    # long form: one row per (cluster, slot) where slots 0..d-1 are element sums and
-    # d, d+1, d+2 are count, cost and moves; a plain sum per key finishes the round
     partial = vectors.select(vec).mapInArrow(run, schema)
-    slots = F.concat(F.col("s"), F.array(F.col("n").cast("double"), F.col("cost"), F.col("moved").cast("double")))
-    total = (
-        partial.select("cluster_id", F.posexplode(slots).alias("slot", "v"))
-        .groupBy("cluster_id", "slot")
-        .agg(F.sum("v").alias("v"))
-    )
     table = np.zeros((K, d + 3))
-    for r in total.collect():
-        table[r["cluster_id"] - 1, r["slot"]] = r["v"]
+    if vectors.rdd.getNumPartitions() * K * (d + 3) <= MAX_DIRECT_PARTIALS:
+        # few partials (tasks x clusters): fetch them as they are and add them here
+        for r in partial.collect():
+            table[r["cluster_id"] - 1] += np.concatenate([r["s"], [r["n"], r["cost"], r["moved"]]])
+    else:
+        # long form: one row per (cluster, slot) where slots 0..d-1 are element sums and
+        # d, d+1, d+2 are count, cost and moves; a plain sum per key finishes the round
+        slots = F.concat(F.col("s"), F.array(F.col("n").cast("double"), F.col("cost"), F.col("moved").cast("double")))
+        total = (
+            partial.select("cluster_id", F.posexplode(slots).alias("slot", "v"))
+            .groupBy("cluster_id", "slot")
+            .agg(F.sum("v").alias("v"))
+        )
+        for r in total.collect():
+            table[r["cluster_id"] - 1, r["slot"]] = r["v"]
     sums = table[:, :d]
     sizes = np.rint(table[:, d]).astype(np.int64)
     cost = float(table[:, d + 1].sum())
