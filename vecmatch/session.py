@@ -12,6 +12,7 @@ session and only falls back to a fresh temporary folder in local mode.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import threading
@@ -28,23 +29,44 @@ def _package_root() -> str:
     return os.path.dirname(os.path.abspath(__file__))
 
 
+def _package_zip() -> bytes:
+    root = _package_root()
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, dirnames, filenames in os.walk(root):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for name in filenames:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("vecmatch", os.path.relpath(full, root)))
+    return buffer.getvalue()
+
+
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file to ``path`` through Hadoop's FileSystem (local or shared storage)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make ``vecmatch`` importable in Python workers of this session (idempotent)."""
+    """Make ``vecmatch`` importable in Python workers of this session (idempotent).
+
+    The package is zipped into the session's shared work folder and registered with
+    ``addPyFile``, which copies it to every executor.
+    """
     sc = spark.sparkContext
     app = sc.applicationId
     with _lock:
         if app in _shipped:
             return
-        root = _package_root()
-        folder = tempfile.mkdtemp(prefix="vecmatch-pyfiles-")
-        archive = os.path.join(folder, "vecmatch.zip")
-        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-            for dirpath, dirnames, filenames in os.walk(root):
-                dirnames[:] = [d for d in dirnames if d != "__pycache__"]
-                for name in filenames:
-                    if name.endswith((".py", ".sql")):
-                        full = os.path.join(dirpath, name)
-                        zf.write(full, os.path.join("vecmatch", os.path.relpath(full, root)))
+        archive = os.path.join(work_dir(spark, "pyfiles"), "vecmatch.zip")
+        _write_bytes(spark, archive, _package_zip())
         sc.addPyFile(archive)
         _shipped.add(app)
 
