@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vecmatch.operators.knn import _arrow_matrix
+from vecmatch.operators.knn import arrow_matrix
 from vecmatch.session import checkpoint_dir, materialize, ship_package
 from vecmatch.sources.storage import committed_children
 
@@ -111,7 +111,7 @@ def lloyd_pass(vectors: DataFrame, current: np.ndarray, previous: np.ndarray | N
         for b in batches:
             if b.num_rows == 0:
                 continue
-            X = _arrow_matrix(b.column(0))
+            X = arrow_matrix(b.column(0))
             a, sq = nearest_centroid(X, cur, csq)
             np.add.at(sums, a, X)
             counts += np.bincount(a, minlength=k)
@@ -343,7 +343,7 @@ def assign(vectors: DataFrame, centroids: np.ndarray, keys: Sequence[str], vec:
             if b.num_rows == 0:
                 continue
             idx = b.schema.get_field_index(vec)
-            X = _arrow_matrix(b.column(idx))
+            X = arrow_matrix(b.column(idx))
             a, sq = nearest_centroid(X, C, csq)
             cols = {k: b.column(b.schema.get_field_index(k)) for k in key_list}
             cols["cluster_id"] = pa.array((a + 1).astype(np.int32))

@@ -111,7 +111,8 @@ def _stack(values) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values])
 
 
-def _arrow_matrix(arr: pa.ChunkedArray | pa.Array) -> np.ndarray:
+def arrow_matrix(arr: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """An Arrow list column of equal-width vectors as a float64 matrix, one row per vector."""
     if isinstance(arr, pa.ChunkedArray):
         arr = arr.combine_chunks()
     n = len(arr)
@@ -179,7 +180,7 @@ def _gallery_from_arrow(batch: pa.RecordBatch, spec: KnnSpec) -> GalleryBlock:
 
     return GalleryBlock(
         keys=[np_col(c) for c in spec.item_keys],
-        vectors=_arrow_matrix(col(spec.item_vec)),
+        vectors=arrow_matrix(col(spec.item_vec)),
         excl=[np_col(i) for _, i in spec.exclude_equal],
         cluster=np_col(spec.cluster_col) if spec.cluster_col else None,
         extras={e: np_col(e) for e in spec.item_extras},

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vecmatch.operators.knn import _arrow_matrix, knn_join
+from vecmatch.operators.knn import arrow_matrix, knn_join
 from vecmatch.session import materialize, ship_package
 
 
@@ -60,7 +60,7 @@ def scatter_matrix(vectors: DataFrame, mean: np.ndarray, vec: str = "embedding")
         for b in batches:
             if b.num_rows == 0:
                 continue
-            Xc = _arrow_matrix(b.column(0)) - mu
+            Xc = arrow_matrix(b.column(0)) - mu
             acc += Xc.T @ Xc
             seen = True
         if seen:
@@ -157,7 +157,7 @@ def project(vectors: DataFrame, mean: np.ndarray, components: np.ndarray, keys:
         for b in batches:
             if b.num_rows == 0:
                 continue
-            Xc = _arrow_matrix(b.column(b.schema.get_field_index(vec))) - mu
+            Xc = arrow_matrix(b.column(b.schema.get_field_index(vec))) - mu
             Y = Xc if center_only else Xc @ W.T
             cols = {k: b.column(b.schema.get_field_index(k)) for k in key_list}
             cols[vec] = pa.array(list(Y), type=pa.list_(pa.float64()))
