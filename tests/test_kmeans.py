@@ -145,3 +145,27 @@ def test_round_partials_added_on_executors_match(spark, sf001, monkeypatch):
     shuffled = km.lloyd_pass(g, start, start[::-1].copy())
     assert list(direct.sizes) == list(shuffled.sizes) and direct.moved == shuffled.moved
     assert np.allclose(direct.sums, shuffled.sums, atol=1e-12) and np.isclose(direct.cost, shuffled.cost)
+
+
+def test_per_person_index_matches_brute_force(spark, sf001):
+    from vecmatch.functions.paths import photo_label
+
+    labels = common.read_face_vectors(spark, sf001).select(photo_label("path").alias("l")).filter("l IS NOT NULL").distinct().count()
+    rows = sorted((r.vec_id, r.embedding) for r in common.gallery(spark, sf001).collect())
+    X = np.array([e for _, e in rows])
+    k = min(labels, len(X))
+    C, sizes, rounds, converged, _ = brute_lloyd(X, X[:k].copy())
+    got = {r.cluster_id: r for r in clustering.cluster_index_per_person(spark, sf001).collect()}
+    assert len(got) == k
+    assert [got[i + 1].size for i in range(k)] == list(sizes)
+    assert np.allclose([got[i + 1].centroid for i in range(k)], C, atol=1e-12)
+
+
+def test_self_recall_estimate_sample_rule(spark, sf001):
+    from vecmatch.plans import probing
+
+    n = common.gallery(spark, sf001).count()
+    first = probing.gallery_self_recall_estimate(spark, sf001).first()
+    again = probing.gallery_self_recall_estimate(spark, sf001).first()
+    assert first.method == "cluster" and first.sample_size == min(n, max(200, -(-n // 100)))
+    assert 0.0 <= first.recall_estimate <= 1.0 and first.recall_estimate == again.recall_estimate

@@ -138,3 +138,52 @@ def test_attach_clusters(spark):
     members = spark.createDataFrame([(1, 4), (2, 9), (2, 9)], "vec_id bigint, cluster_id int")
     got = sorted((r.path, r.cluster_id) for r in attach_clusters(items, members).collect())
     assert got == [("a_1.jpg", 4), ("b_1.jpg", 9)]
+
+
+def _decode_all(folder, root, width=None):
+    """Plain-Python reading of every image file below ``root`` in the photo table."""
+    import pyarrow.parquet as pq
+
+    faces = {}
+    table = pq.read_table(f"{folder}/photo_files.parquet").to_pylist()
+    for row in table:
+        path, content = row["path"], row["content"]
+        name = path.rsplit("/", 1)[-1]
+        ext = name.rsplit(".", 1)[-1].lower() if "." in name else ""
+        if not path.startswith(root) or name.startswith(("_", ".")) or ext not in ("jpg", "jpeg", "png"):
+            continue
+        if len(content) < 8 or content[:4] != b"FVX1":
+            continue
+        w, f = struct.unpack("<HH", content[4:8])
+        if len(content) < 8 + 4 * w * f or (width is not None and f > 0 and w != width):
+            continue
+        vals = np.frombuffer(content, dtype="<f4", count=w * f, offset=8).astype(float)
+        for i in range(f):
+            faces[(path, i)] = vals[i * w:(i + 1) * w]
+    return faces
+
+
+def test_encode_photos_matches_plain_decoding(spark, sf001):
+    from vecmatch.plans import photos as photo_plans
+
+    expected = _decode_all(sf001, "hdfs:///user/faces/")
+    got = {(r.path, r.face_idx): np.array(r.embedding) for r in photo_plans.encode_photos(spark, sf001).collect()}
+    assert got.keys() == expected.keys()
+    assert all(np.array_equal(got[k], expected[k]) for k in got)
+
+
+def test_photo_exact_match_matches_brute_force(spark, sf001):
+    from vecmatch.plans import photos as photo_plans
+
+    gallery = _decode_all(sf001, "hdfs:///user/faces/gallery/", 128)
+    queries = _decode_all(sf001, "hdfs:///user/faces/queries/", 128)
+    got = {(r.query_path, r.query_face, r.rank): (r.path, r.distance) for r in photo_plans.photo_exact_match(spark, sf001).collect()}
+    for (qpath, qface), qv in queries.items():
+        best = {}
+        for (gpath, _), gv in gallery.items():
+            d = float(np.sqrt(((gv - qv) ** 2).sum()))
+            best[gpath] = min(d, best.get(gpath, np.inf))
+        order = sorted(best.items(), key=lambda kv: (kv[1], kv[0].encode()))[:10]
+        for rank, (path, d) in enumerate(order, 1):
+            gpath, gd = got[(qpath, qface, rank)]
+            assert gpath == path and abs(gd - d) < 1e-12
