@@ -12,6 +12,7 @@ from vecmatch.sources.tables import gallery_validation, valid_gallery
 
 STRATEGIES = [
     dict(strategy="broadcast"),
+    dict(strategy="parts", max_broadcast_bytes=100),
     dict(strategy="blocks", max_broadcast_bytes=100, block_bytes=100),
 ]
 
@@ -24,7 +25,7 @@ def _queries(spark, rows):
     return spark.createDataFrame(rows, "query_id string, embedding array<double>")
 
 
-@pytest.mark.parametrize("opts", STRATEGIES, ids=["broadcast", "blocks"])
+@pytest.mark.parametrize("opts", STRATEGIES, ids=["broadcast", "parts", "blocks"])
 def test_ties_break_by_lower_id(spark, opts):
     g = _gallery(spark, [(1, [0.0, 0.0]), (2, [3.0, 4.0]), (3, [4.0, 3.0]), (4, [6.0, 8.0]), (5, [0.0, 1.0])])
     q = _queries(spark, [("q", [0.0, 0.0])])

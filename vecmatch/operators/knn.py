@@ -12,7 +12,10 @@ Two physical strategies share the same block scorer:
   ``max_broadcast_bytes``): it is collected once, broadcast, and each gallery
   partition is scored in place with ``mapInArrow``.  The gallery is never
   shuffled; the only shuffle carries ``k`` rows per query per partition.
-* **blocks** - the query side is too big to broadcast: queries and gallery are
+* **parts** - the query side is a few times the bound: it is split by a hash of
+  the query key into parts that each fit, and each part is a broadcast pass; the
+  gallery is scanned once per part but never shuffled.
+* **blocks** - the query side is much too big to broadcast: queries and gallery are
   hashed into blocks, each query block is paired with each gallery block by a
   ``cogroup`` on (query block, gallery block), and every group is scored with the
   same NumPy code.  Group sizes are bounded by construction, whatever the skew of
@@ -50,6 +53,8 @@ from vecmatch.session import ship_package
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 # Gallery bytes per block in the block strategy.
 DEFAULT_BLOCK_BYTES = 128 << 20
+# Most query parts handled as separate broadcast passes before pairing blocks instead.
+MAX_BROADCAST_PARTS = 16
 # Upper bound on elements of one in-memory distance matrix (query rows x gallery rows).
 _MATRIX_ELEMENTS = 1 << 22
 # Upper bound on elements of one difference tensor used for exact re-scoring.
@@ -527,17 +532,28 @@ def knn_join(
     ship_package(gallery.sparkSession)
     schema = _output_schema(queries, gallery, spec)
     n_q, q_bytes = _vector_bytes(queries, query_vec)
+    parts = max(1, math.ceil(q_bytes / max_broadcast_bytes))
     if strategy == "auto":
         if q_bytes <= max_broadcast_bytes:
             strategy = "broadcast"
         elif probe_col and cluster_col and cluster_sizes is not None:
             strategy = "routed"
+        elif parts <= MAX_BROADCAST_PARTS:
+            strategy = "parts"
         else:
             strategy = "blocks"
     if strategy == "broadcast":
         if q_bytes > max_broadcast_bytes:
             raise ValueError(f"query side of {q_bytes} bytes exceeds the broadcast bound {max_broadcast_bytes}")
         partial = _broadcast_strategy(queries, gallery, spec, schema)
+    elif strategy == "parts":
+        # a few broadcast passes, each over one hash part of the queries: the gallery is
+        # scanned once per part instead of being shuffled once per query block
+        part = F.pmod(F.xxhash64(*spec.query_keys), F.lit(parts))
+        partial = None
+        for p in range(parts):
+            one = _broadcast_strategy(queries.filter(part == p), gallery, spec, schema)
+            partial = one if partial is None else partial.unionByName(one)
     elif strategy == "routed":
         dim = q_bytes // max(1, n_q * 8)
         partial = _routed_strategy(queries, gallery, spec, schema, cluster_sizes, dim, max_broadcast_bytes, block_bytes)
