@@ -301,19 +301,20 @@ def _score(
     exact = _exact_sq(Q, X, qi, xi)
     if mask is not None and not exhaustive:
         exact = np.where(mask[qi, xi], exact, np.inf)
-    pairs = pd.DataFrame({"_q": owner[qi] + key_lo, "_i": item_codes[xi], "_d2": exact, "_x": xi})
-    pairs = pairs[np.isfinite(pairs["_d2"].to_numpy())]
+    pairs = pd.DataFrame({"_q": owner[qi] + key_lo, "_i": item_codes[xi], "_d": np.sqrt(exact), "_x": xi})
+    pairs = pairs[np.isfinite(pairs["_d"].to_numpy())]
     if spec.radius is not None:
-        pairs = pairs[pairs["_d2"].to_numpy() <= spec.radius * spec.radius]
-    # one row per (query key, item): the closest vector pair
-    pairs = pairs.sort_values(["_q", "_i", "_d2"], kind="stable").drop_duplicates(["_q", "_i"])
+        pairs = pairs[pairs["_d"].to_numpy() <= spec.radius]
+    # one row per (query key, item): the closest vector pair; ranked by the distance
+    # itself, as the final merge ranks
+    pairs = pairs.sort_values(["_q", "_i", "_d"], kind="stable").drop_duplicates(["_q", "_i"])
     if spec.k is not None:
-        pairs = pairs.sort_values(["_q", "_d2", "_i"], kind="stable").groupby("_q", sort=False).head(spec.k)
+        pairs = pairs.sort_values(["_q", "_d", "_i"], kind="stable").groupby("_q", sort=False).head(spec.k)
     out = pd.DataFrame({"_q": pairs["_q"].to_numpy()})
     icodes = pairs["_i"].to_numpy()
     for name, vals in zip(spec.item_keys, item_vals):
         out[name] = vals[icodes]
-    out["distance"] = np.sqrt(pairs["_d2"].to_numpy())
+    out["distance"] = pairs["_d"].to_numpy()
     xrows = pairs["_x"].to_numpy()
     for e in spec.item_extras:
         out[e] = g.extras[e][xrows]
