@@ -1,0 +1,43 @@
+"""Connected components of a table of links, by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vecmatch.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Smallest reachable node of every node that has a link: columns ``node`` and ``component``.
+
+    ``links`` has the columns ``a`` and ``b`` (long).  In each step every node joins the
+    neighbour with the smallest hash below its own, and links between joined nodes become
+    links between their new names.  That shrinks the graph by a constant factor per step
+    in expectation, whatever its shape; a hub with many links only ever meets partial
+    minima and a join that Spark can split.
+    """
+    edges = materialize(links.filter("a <> b").select("a", "b").distinct(), "edges")
+    names = None
+    step = 0
+    while not edges.isEmpty():
+        order = lambda c: F.struct(F.xxhash64(c, F.lit(step)).alias("h"), F.col(c).alias("id"))
+        both = edges.select(F.col("a").alias("node"), order("a").alias("own"), order("b").alias("other")).unionByName(
+            edges.select(F.col("b").alias("node"), order("b").alias("own"), order("a").alias("other"))
+        )
+        joins = materialize(
+            both.groupBy("node").agg(F.least(F.min("own"), F.min("other")).alias("to")).select("node", F.col("to.id").alias("to")), "joins"
+        )
+        if names is None:
+            names = joins.withColumnRenamed("to", "root")
+        else:
+            moved = joins.select(F.col("node").alias("root"), "to")
+            names = materialize(names.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "names")
+        for end in ("a", "b"):
+            edges = edges.join(joins.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
+        edges = materialize(edges.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
+        step += 1
+    if names is None:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
+    least = materialize(names.groupBy("root").agg(F.min("node").alias("component")), "least")
+    return materialize(names.join(least, "root").select("node", "component"), "components")
