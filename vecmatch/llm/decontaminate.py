@@ -12,27 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vecmatch.llm.wordcolumns import ascii_words, cut_words
 from vecmatch.session import materialize
 
 WINDOW = 10
 #: Benchmark windows per broadcast; a larger benchmark is looked up in several passes.
 WINDOWS_PER_PASS = 500_000
-_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-
-def _words(text):
-    return F.array_remove(F.split(text, _SEPARATORS), "")
-
-
-def words(text):
-    """Words of a text column: A-Z in lower case, cut at every ASCII character that is no letter or digit."""
-    return _words(F.translate(text, _UPPER, _LOWER))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Distinct word windows (``size``, ``gram``) of the items' texts, with the ids of the items that hold them."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words("text").alias("w")).filter("size(w) > 0")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), ascii_words("text").alias("w")).filter("size(w) > 0")
     size = F.least(F.size("w"), F.lit(window))
     starts = F.explode(F.sequence(F.lit(1), F.size("w") - size + 1))
     return (
@@ -50,7 +40,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     grams = materialize(benchmark_windows(benchmark, window), "benchmark-windows")
     summary = grams.agg(F.count(F.lit(1)).alias("n"), F.collect_set("size").alias("sizes")).first()
     passes = -(-summary["n"] // WINDOWS_PER_PASS)
-    texts = documents.select("doc_id", words("text").alias("w"))
+    texts = documents.select("doc_id", ascii_words("text").alias("w"))
     found = None
     for k in range(max(passes, 1)):
         own = grams.filter(F.pmod(F.xxhash64("gram"), F.lit(max(passes, 1))) == k)
@@ -86,7 +76,7 @@ def leak_report(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW
         F.size(F.array_distinct(F.flatten(F.collect_set(inside)))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("leaked_items"),
     )
-    counted = documents.select("doc_id", F.coalesce(F.size(_words("text")), F.lit(0)).cast("long").alias("n_words"))
+    counted = documents.select("doc_id", F.coalesce(F.size(cut_words("text")), F.lit(0)).cast("long").alias("n_words"))
     return counted.join(per_doc, "doc_id", "left").select(
         "doc_id", "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

@@ -2,16 +2,58 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecmatch.llm import decontaminate, dedup, language
+from vecmatch.llm import bpe, credentials, decontaminate, dedup, language, privacy
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _spans(findings):
+    """kind:start:end of each finding, comma-joined in the given order."""
+    text = lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))
+    return F.array_join(F.transform(findings, text), ",")
+
+
+def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the pattern kinds, a digest of their spans, and all spans."""
+    base = F.filter("findings", lambda f: f["kind"].isin(*kinds))
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, kinds), F.sha2(_spans(base).cast("binary"), 256).alias("base_sha256"), _spans(F.col("findings")).alias("spans")
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: what patterns find, and what a network trained on those findings adds."""
+    documents = _table(spark, data_dir, "documents")
+    model = credentials.learn_secrets(credentials.findings_from_patterns(documents))
+    return _span_report(credentials.find_secrets(documents, model), credentials.KINDS[:3])
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, and terms that reveal it across the corpus."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return _span_report(privacy.find_personal_data(documents), privacy.KINDS)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Token count of every document, and digests of its token ids and of what they decode to.
+
+    The rank file defaults to the multilingual one in the folder that TOKENIZER_DIR names.
+    """
+    path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    vocabulary = bpe.read_vocabulary(spark, f"file://{path}" if path.startswith("/") else path)
+    encoded = bpe.encode(_table(spark, data_dir, "documents"), vocabulary)
+    hashed = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
+    return bpe.decode(hashed, vocabulary).withColumn("decoded_sha256", F.sha2("bytes", 256)).drop("bytes")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles, and the one to keep of each."""
     return dedup.near_duplicates(_table(spark, data_dir, "documents"), width=3, percent=85)
