@@ -22,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from vecmatch.llm.textbatch import TextSlice, mix, span_hashes, text_slices
+from vecmatch.llm.textbatch import TextSlice, mix, output_schema, span_hashes, text_slices
 from vecmatch.session import ship_package
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
@@ -234,10 +234,6 @@ def _decoder(tokens: list[bytes]):
     return run
 
 
-def _schema(rows: DataFrame, without: str) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != without)
-
-
 def encode(documents: DataFrame, vocabulary: Vocabulary, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` plus ``n_tokens`` and packed ``ids`` of every whole ``text``; a null or empty text has no tokens.
 
@@ -246,10 +242,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, keep: tuple[str, ...] =
     """
     ship_package(documents.sparkSession)
     rows = documents.select(*keep, "text")
-    return rows.mapInArrow(_encoder(vocabulary), f"{_schema(rows, 'text')}, n_tokens long, ids binary")
+    return rows.mapInArrow(_encoder(vocabulary), output_schema(rows, "text", "n_tokens long, ids binary"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace packed ``ids`` by the ``bytes`` they stand for; null ids give no bytes."""
     ship_package(encoded.sparkSession)
-    return encoded.mapInArrow(_decoder(vocabulary.tokens), f"{_schema(encoded, 'ids')}, bytes binary")
+    return encoded.mapInArrow(_decoder(vocabulary.tokens), output_schema(encoded, "ids", "bytes binary"))

@@ -87,5 +87,5 @@ def leak_report(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``documents`` without those that hold a benchmark window; all columns stay, rows without a doc_id too."""
-    leaked = find_leaks(documents, benchmark, window).select("doc_id").distinct()
+    leaked = materialize(find_leaks(documents, benchmark, window).select("doc_id").distinct(), "leaked-documents")
     return documents.join(leaked, "doc_id", "left_anti").select(documents.columns)

@@ -229,3 +229,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, tre
     found = sets.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").drop("set_id")
     alone = profile.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return found.unionByName(alone).withColumn("kept", F.col("component_id").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def keep_one_of_each_group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` without near duplicates of a kept one; all columns stay as they are."""
+    dropped = materialize(near_duplicates(documents, width, percent).filter("not kept").select("doc_id").distinct(), "near-duplicates")
+    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)

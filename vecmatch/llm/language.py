@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecmatch.llm.textbatch import text_slices
+from vecmatch.llm.textbatch import output_schema, text_slices
 from vecmatch.llm.textcnn import TextCnn, calibrate, softmax, train
 from vecmatch.session import ship_package
 
@@ -130,5 +130,10 @@ def predict_languages(documents: DataFrame, model: LanguageModel, keep: tuple[st
     every text if the model knows no language.  A model of one language gives it with score 1.
     """
     rows = documents.select(*keep, "text")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInArrow(_predictor(model), f"{schema}, lang_pred string, score double")
+    return rows.mapInArrow(_predictor(model), output_schema(rows, "text", "lang_pred string, score double"))
+
+
+def keep_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """``documents`` without those whose language is ``und``; all columns stay as they are."""
+    rows = documents.select(F.struct(*documents.columns).alias("row"), "text")
+    return predict_languages(rows, model, ("row",)).filter(F.col("lang_pred") != UNKNOWN).select("row.*")

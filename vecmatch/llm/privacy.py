@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vecmatch.llm.textbatch import output_schema
 from vecmatch.llm.wordcolumns import LOWER, UPPER, WORD, ascii_words
 from vecmatch.session import materialize, ship_package
 
@@ -131,8 +132,7 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, sup
         disclosing_terms(documents, disclosure, support).groupBy("doc_id").agg(F.collect_set("term").alias("_terms")), "disclosing-terms"
     )
     rows = documents.drop("_terms", "findings").join(terms, "doc_id", "left").select(*documents.drop("_terms", "findings").columns, "_terms")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_terms")
-    return rows.mapInArrow(_finder, f"{schema}, findings {_FINDINGS}")
+    return rows.mapInArrow(_finder, output_schema(rows, "_terms", f"findings {_FINDINGS}"))
 
 
 def _masked(text: str, findings: list[dict]) -> str:
@@ -154,7 +154,10 @@ def _masker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sanitise(documents: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
-    """``documents`` with personal data replaced by its kind, and disclosing terms generalised or removed."""
-    found = find_personal_data(documents, disclosure, support)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema if f.name != "findings")
-    return found.mapInArrow(_masker, schema).select(documents.columns)
+    """``documents`` with personal data replaced by its kind, and disclosing terms generalised or removed.
+
+    Only ``text`` changes; all other columns, whatever their names, stay as they are.
+    """
+    found = find_personal_data(documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "text"), disclosure, support)
+    masked = found.mapInArrow(_masker, output_schema(found, "findings", ""))
+    return masked.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -7,13 +7,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecmatch.llm import bpe, credentials, decontaminate, dedup, language, privacy
+from vecmatch.llm import bpe, credentials, decontaminate, dedup, extract, language, privacy, quality, rules, warc
+from vecmatch.session import work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, read these back, and report each record."""
+    folder = f"{work_dir(spark, 'archives')}/warc"
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder)
+    number = lambda urn: F.regexp_extract(urn, "urn:page:(-?[0-9]+)", 1).try_cast("long")
+    stored = F.col("record_type") == "response"
+    return records.select(
+        number("record_id").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("long").alias("payload_bytes"),
+        F.when(stored, warc.payload_digest("payload")).otherwise(F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
+        "record_type",
+        number("refers_to").alias("refers_to"),
+    )
+
+
 def _spans(findings):
     """kind:start:end of each finding, comma-joined in the given order."""
     text = lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))
@@ -76,3 +93,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     model = language.learn_languages(documents.filter(~F.col("held_out")))
     return language.predict_languages(documents, model, ("doc_id", "held_out"))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document, against references from the whole corpus."""
+    documents = _table(spark, data_dir, "documents")
+    return rules.judge_quality(documents, rules.language_references(documents))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    found = extract.extract_main_text(_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones by co-training."""
+    documents = _table(spark, data_dir, "documents")
+    return quality.score_quality(documents, quality.learn_quality(documents, _table(spark, data_dir, "labels")))

@@ -13,6 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 19
 SPACE_BYTES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -22,6 +24,11 @@ _BYTE_KEYS = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def output_schema(rows: DataFrame, without: str, added: str) -> StructType:
+    """Schema of ``rows`` less the column ``without``, plus the ``added`` ones."""
+    return StructType([f for f in rows.schema if f.name != without] + StructType.fromDDL(added).fields)
+
+
 class TextSlice(NamedTuple):
     """Rows ``first`` to ``last`` of a batch: their bytes, and where each document starts and ends."""
 
