@@ -7,10 +7,11 @@ token with probability J, so they meet in a node of a tree with probability J**2
 ``trees`` repetitions make a miss as rare as wanted.
 
 In every node each member is compared with the node's pivot, which costs one comparison
-per member however large the node is.  What is then still unconnected is compared
-exhaustively in small nodes; large nodes branch again by further tokens, on two paths per
-step so that similar sets stay together, and lose their pivot, which has met every member.
-The sketch drops hopeless pairs; every other pair is confirmed on the full sets.
+per member however large the node is.  Nodes whose members are then all connected are done.
+The others are compared exhaustively if they are small: one task holds the full sets of one
+node and returns only the links that connect something new.  Large nodes lose their pivot,
+which has met every member, and branch again on two paths by so many further tokens that a
+pair at the similarity sought shares about one path, and less similar ones drift apart.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ from vecmatch.session import materialize, ship_package
 
 TOKENS = 64
 TREES = 16
-LEAF = 16
+#: Members of the largest node that one task compares exhaustively.
+LEAF = 1024
 BRANCHES = 2
-TOKENS_PER_STEP = 3
+_COLUMNS = 4096
 _SALTS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PROFILE = "doc_id long, n_shingles long, set_id binary, sketch long, tokens array<int>"
 
@@ -130,10 +132,69 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return materialize(both.mapInArrow(_confirmer(width, percent), "a long, b long").distinct(), "links")
 
 
+def _partners(least: int):
+    def run(members: pa.Table) -> pa.Table:
+        """Members with a promising partner that they are not connected with yet."""
+        sketches, component = members["sketch"].to_numpy(), members["component"].to_numpy()
+        differing = np.bitwise_count((sketches[:, None] ^ sketches[None]).view(np.uint64))
+        open_pairs = (differing <= TOKENS - least) & (component[:, None] != component[None])
+        return members.select(["node", "rep"]).filter(pa.array(open_pairs.any(axis=1)))
+
+    return run
+
+
+def _compare(width: int, percent: int):
+    def run(members: pa.Table) -> pa.Table:
+        """Links (member, smallest connected member) from exact comparisons of all members' sets."""
+        ids, sets = members["a"].to_numpy(), []
+        for part in text_slices(members["text"]):
+            flat, sizes = shingle_sets(part, width)
+            sets += np.split(flat, np.cumsum(sizes)[:-1])
+        sizes = np.array([len(x) for x in sets])
+        _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = np.flatnonzero(uses > 1)
+        place = np.full(len(uses), -1)
+        place[shared] = np.arange(len(shared))
+        column, owner = place[column], np.repeat(np.arange(len(ids)), sizes)
+        column, owner = column[column >= 0], owner[column >= 0]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        both = np.zeros((len(ids), len(ids)), np.float32)
+        for first in range(0, len(shared), _COLUMNS):
+            low, high = np.searchsorted(column, [first, first + _COLUMNS])
+            held = np.zeros((len(ids), _COLUMNS), np.float32)
+            held[owner[low:high], column[low:high] - first] = 1
+            both += held @ held.T
+        linked = (both > 0) & (100 * both.astype(np.int64) >= percent * (sizes[:, None] + sizes[None] - both.astype(np.int64)))
+        root, last = ids.copy(), None
+        while last is None or (root != last).any():
+            last = root
+            root = np.minimum(root, np.where(linked, root[None], np.iinfo(np.int64).max).min(axis=1))
+        new = np.flatnonzero(root != ids)
+        return pa.table({"a": pa.array(ids[new]), "b": pa.array(root[new])})
+
+    return run
+
+
 def _alike(a: str, b: str, least: int):
     return F.bit_count(F.expr(f"{a} ^ {b}")) <= TOKENS - least
 
 
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (``rep``, ``component``) after adding links: only those between different components matter."""
+    for end in ("a", "b"):
+        of_end = labels.select(F.col("rep").alias(end), "component")
+        links = links.join(of_end, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    links = materialize(links.filter("a <> b").distinct(), "new-links")
+    if links.isEmpty():
+        return labels
+    merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("to"))
+    moved = labels.join(merged, "component", "left").select("rep", F.coalesce("to", "component").alias("component"))
+    # Representatives that were alone until now are their own component's name.
+    fresh = merged.join(labels.select(F.col("rep").alias("component")), "component", "left_anti").select(F.col("component").alias("rep"), F.col("to").alias("component"))
+    return materialize(moved.unionByName(fresh), "labels")
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, trees: int = TREES) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -157,16 +218,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, tre
         "shingle-classes",
     )
     least = least_agreement(percent / 100)
+    per_step = max(1, round(math.log(1 / BRANCHES) / math.log(min(percent, 99) / 100)))
     reps = classes.filter("rep is not null")
-    labels = reps.select("rep", F.col("rep").alias("component"))
-    links = None
-
-    def joined_up(new: DataFrame) -> tuple[DataFrame, DataFrame]:
-        if new.isEmpty():
-            return links, labels
-        every = new if links is None else links.unionByName(new)
-        found = connected_components(every)
-        return every, found.select(F.col("node").alias("rep"), "component")
+    labels = reps.select("rep", F.col("rep").alias("component")).limit(0)  # of linked representatives; others are alone
 
     # Trees: one row per representative and tree, in the node that two chosen tokens name.
     node = F.transform(
@@ -178,7 +232,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, tre
         frontier.groupBy("node").agg(F.min(F.struct("rep", "sketch")).alias("p"), F.count(F.lit(1)).alias("n")).filter("n > 1"), "pivots"
     )
     met = frontier.join(pivots, "node").filter("rep <> p.rep").filter(_alike("sketch", "p.sketch", least))
-    links, labels = joined_up(_confirm(met.select(F.col("rep").alias("a"), F.col("p.rep").alias("b")), texts, width, percent))
+    labels = _joined(labels, _confirm(met.select(F.col("rep").alias("a"), F.col("p.rep").alias("b")), texts, width, percent))
 
     frontier = materialize(frontier.join(pivots.filter("n > 2").select("node"), "node", "left_semi"), "frontier")
     while True:
@@ -197,23 +251,21 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, tre
         if not sizes[0]:
             break
         small = members.join(nodes.filter(F.col("n") <= LEAF).select("node"), "node", "left_semi")
-        grouped = small.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("rep", "sketch", "component"))).alias("m"))
-        pairs = (
-            grouped.select("m", F.explode("m").alias("a")).select("a", F.explode("m").alias("b"))
-            .filter("a.rep < b.rep and a.component <> b.component").filter(_alike("a.sketch", "b.sketch", least))
-            .select("a.rep", "b.rep").toDF("a", "b")
-        )
+        near = small.select("node", "rep", "sketch", "component").groupBy("node").applyInArrow(_partners(least), "node long, rep long")
+        near = materialize(near, "open-members")
+        full = near.join(texts.select(F.col("doc_id").alias("rep"), "text"), "rep").select("node", F.col("rep").alias("a"), "text")
+        new = full.groupBy("node").applyInArrow(_compare(width, percent), "a long, b long")
         large = sizes[1] > LEAF
         if large:
             rest = materialize(members.join(nodes.filter(F.col("n") > LEAF).select("node", "p"), "node").filter("rep <> p.rep"), "large-nodes")
             met = rest.filter("component <> p.component").filter(_alike("sketch", "p.sketch", least))
-            pairs = pairs.unionByName(met.select(F.col("rep").alias("a"), F.col("p.rep").alias("b")))
-        links, labels = joined_up(_confirm(pairs, texts, width, percent))
+            new = new.unionByName(_confirm(met.select(F.col("rep").alias("a"), F.col("p.rep").alias("b")), texts, width, percent))
+        labels = _joined(labels, new)
         if not large:
             break
 
         def child(branch):
-            picks = [F.get("tokens", F.pmod(F.xxhash64("node", branch, F.lit(k)), F.lit(TOKENS)).cast("int")) for k in range(TOKENS_PER_STEP)]
+            picks = [F.get("tokens", F.pmod(F.xxhash64("node", branch, F.lit(k)), F.lit(TOKENS)).cast("int")) for k in range(per_step)]
             return F.xxhash64("node", branch, *picks)
 
         paths = F.transform(F.sequence(F.lit(1), F.lit(BRANCHES)), child)
