@@ -87,7 +87,7 @@ def test_ranking_text_round_trip(spark):
     lines = rankings.with_lines(ranking)
     assert any("1.0E-5" in r.line for r in lines.collect())
     rankings.write_text(lines, folder, ("query_path", "query_face"))
-    back = rankings.read_text(spark, folder, ("query_path", "query_face"))
+    back = rankings.read_text(spark, folder, ("query_path", "query_face int"))
     got = sorted((r.query_path, int(r.query_face), r.rank, r.path, r.distance) for r in back.collect())
     want = sorted(tuple(r) for r in ranking.collect())
     assert got == want
@@ -187,3 +187,10 @@ def test_photo_exact_match_matches_brute_force(spark, sf001):
         for rank, (path, d) in enumerate(order, 1):
             gpath, gd = got[(qpath, qface, rank)]
             assert gpath == path and abs(gd - d) < 1e-12
+
+
+def test_text_rankings_keep_ids_that_look_like_numbers(spark):
+    rows = [("007", 1, "a.jpg", 0.5), ("1e3", 1, "b.jpg", 0.25), ("7", 1, "c.jpg", 1.0)]
+    folder = work_dir(spark, "test-number-like-ids")
+    rankings.write_ranking(spark.createDataFrame(rows, "query_id string, rank int, path string, distance double"), folder, "text")
+    assert sorted(tuple(r) for r in rankings.read_ranking(spark, folder, "text").collect()) == sorted(rows)

@@ -2,10 +2,13 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from vecmatch.operators.ingest import added_faces
 from vecmatch.operators.knn import knn_join
-from vecmatch.plans import backlog, common, maintenance, streaming
+from vecmatch.plans import backlog, clustering, common, maintenance, streaming
 from vecmatch.session import work_dir
+from vecmatch.sources.storage import committed_children
 from vecmatch.sources.tables import read_table
 from vecmatch.streaming import jobs
 
@@ -58,3 +61,45 @@ def test_new_photo_encoding_resumes_without_repeats(spark, sf001):
     known = {r.path for r in common.read_face_vectors(spark, sf001).select("path").distinct().collect()}
     assert not set(added["path"]) & known
     assert all(len(e) == 128 for e in added["embedding"])
+
+
+def _folder_tables(spark, source, parts=3):
+    """A copy of the tables as folders of several part files, rows in their order of arrival."""
+    target = work_dir(spark, "folder-tables")
+    for table in ("face_vectors", "query_faces", "photo_files"):
+        rows = read_table(spark, source, table)
+        rows.coalesce(1).write.option("maxRecordsPerFile", rows.count() // parts + 1).parquet(f"{target}/{table}.parquet")
+    return target
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd):
+    tables = _folder_tables(spark, odd)
+    cols = ["query_id", "rank", "vec_id"]
+    exact = knn_join(common.queries(spark, odd), common.gallery_rows(spark, odd), 10)
+    assert _rows(streaming.streaming_query_search(spark, tables), cols) == _rows(exact, cols)
+    counts = ["day", "model", "encodings", "valid"]
+    assert _rows(streaming.streaming_daily_encoding_counts(spark, tables), counts) == _rows(streaming.streaming_daily_encoding_counts(spark, odd), counts)
+
+
+def test_rows_that_arrive_after_a_finished_run_are_done_by_the_next(spark, odd):
+    tables, out = _folder_tables(spark, odd), work_dir(spark, "test-late-queries")
+    backlog.answer_backlog(spark, tables, out)
+    late = common.queries(spark, tables).limit(3).selectExpr("concat('late-', query_id) as query_id", "path", "face_idx", "embedding", "submitted_at")
+    late.write.mode("append").parquet(f"{tables}/query_faces.parquet")
+    assert backlog.answer_backlog(spark, tables, out) >= 1
+    assert {r.query_id for r in backlog._answers(spark, out).collect()} == {r.query_id for r in common.queries(spark, tables).collect()}
+
+
+def test_indexes_follow_a_gallery_that_grows(spark, odd):
+    tables = _folder_tables(spark, odd)
+    before = clustering.cluster_assignments(spark, tables).count()
+    more = common.gallery(spark, tables).limit(5).withColumn("vec_id", F.col("vec_id") + 10**15)
+    more.select(read_table(spark, tables, "face_vectors").columns).write.mode("append").parquet(f"{tables}/face_vectors.parquet")
+    assert clustering.cluster_assignments(spark, tables).count() == before + 5
+
+
+def test_parts_are_ordered_by_number(spark):
+    folder = work_dir(spark, "test-part-order")
+    for n in (999_999, 1_000_000, 3):
+        spark.range(1).write.parquet(f"{folder}/{jobs.part_name(n)}")
+    assert committed_children(spark, folder, "part=") == ["part=000003", "part=999999", "part=1000000"]

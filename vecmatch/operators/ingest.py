@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vecmatch.operators import encode
 from vecmatch.operators.search import positions
 from vecmatch.session import materialize
-from vecmatch.sources.storage import committed_children
+from vecmatch.sources.storage import committed_children, number_of
 
 ADDED_SCHEMA = "vec_id bigint, path string, face_idx int, embedding array<double>, model string, encoded_at timestamp"
 REJECTED_SCHEMA = "path string, reason string"
@@ -26,7 +26,7 @@ REJECTED_SCHEMA = "path string, reason string"
 def _read_parts(spark: SparkSession, folder: str, prefix: str, schema: str, below: str | None = None) -> DataFrame:
     parts = committed_children(spark, folder, prefix)
     if below is not None:
-        parts = [p for p in parts if p < below]
+        parts = [p for p in parts if number_of(p) < number_of(below)]
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[os.path.join(folder, p) for p in parts])
@@ -74,8 +74,11 @@ def encode_and_append(
         F.lit(model).alias("model"),
         F.current_timestamp().alias("encoded_at"),
     )
+    # The faces come last: a part counts as done once they are written, so a stop before that loses no rejection.
+    faceless = todo.select("path").join(encoded.select("path"), "path", "left_anti").withColumn("reason", F.lit("no face"))
+    rejected = encode.errors_of(encoded).unionByName(faceless)
+    rejected.write.mode("overwrite").parquet(os.path.join(folder, "rejected", f"part={part}"))
     added.write.mode("overwrite").parquet(os.path.join(folder, "faces", f"part={part}"))
-    encode.errors_of(encoded).write.mode("overwrite").parquet(os.path.join(folder, "rejected", f"part={part}"))
     return spark.read.parquet(os.path.join(folder, "faces", f"part={part}")).count()
 
 

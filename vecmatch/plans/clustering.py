@@ -19,6 +19,8 @@ from vecmatch.operators import ivf
 from vecmatch.operators import kmeans as km
 from vecmatch.plans import common
 from vecmatch.session import work_dir
+from vecmatch.sources.storage import table_stamp
+from vecmatch.sources.tables import table_path
 
 N_CLUSTERS = 10
 MAX_UPDATES = 100
@@ -36,9 +38,9 @@ def fit_gallery(spark: SparkSession, gallery: DataFrame, n_clusters: int = N_CLU
 def fitted_index(spark: SparkSession, data_dir: str, n_clusters: int = N_CLUSTERS, before=None) -> tuple[ivf.ClusterIndex, km.KMeansResult, str]:
     """The stored cluster index of the valid gallery (optionally only rows encoded before ``before``).
 
-    Fitted and written once per session and table folder; later calls read it back.
+    Fitted and written once per session and state of the table; later calls read it back.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), n_clusters, before)
+    key = (spark.sparkContext.applicationId, table_stamp(spark, table_path(data_dir, "face_vectors")), n_clusters, before)
     with _fits_lock:
         if key in _fits:
             path, result = _fits[key]

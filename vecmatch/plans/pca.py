@@ -23,6 +23,8 @@ from vecmatch.operators.knn import knn_join
 from vecmatch.plans import common
 from vecmatch.plans.clustering import fitted_index as cluster_index
 from vecmatch.session import materialize, work_dir
+from vecmatch.sources.storage import table_stamp
+from vecmatch.sources.tables import table_path
 
 N_COMPONENTS = 7
 K = 10
@@ -35,7 +37,7 @@ _fits_lock = threading.Lock()
 
 def fitted_index(spark: SparkSession, data_dir: str, n_components: int = N_COMPONENTS, before=None) -> tuple[pca_ops.PcaIndex, str]:
     """The stored PCA index of the valid gallery (optionally only rows encoded before ``before``)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), n_components, before)
+    key = (spark.sparkContext.applicationId, table_stamp(spark, table_path(data_dir, "face_vectors")), n_components, before)
     with _fits_lock:
         if key in _fits:
             path = _fits[key]

@@ -27,7 +27,8 @@ from vecmatch.plans import common
 from vecmatch.session import materialize, work_dir
 from vecmatch.sources import photos as photo_src
 from vecmatch.sources import rankings
-from vecmatch.sources.storage import committed_children
+from vecmatch.sources.storage import committed_children, table_stamp
+from vecmatch.sources.tables import table_path
 
 K = 10
 N_CLUSTERS = 10
@@ -108,7 +109,7 @@ def ranking_text_import(spark: SparkSession, data_dir: str, k: int = K) -> DataF
     top, _ = _exact_photo_rankings(spark, data_dir, k, save=False)
     folder = work_dir(spark, "ranking-text")
     rankings.write_text(rankings.with_lines(top), folder, ("query_path", "query_face"))
-    back = rankings.read_text(spark, folder, ("query_path", "query_face"))
+    back = rankings.read_text(spark, folder, ("query_path", "query_face int"))
     return back.select("query_path", F.col("query_face").cast("int"), "rank", "path", "distance")
 
 
@@ -153,7 +154,7 @@ _photo_indexes: dict = {}
 
 
 def _photo_index_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), kind)
+    key = (spark.sparkContext.applicationId, table_stamp(spark, table_path(data_dir, "photo_files")), kind)
     if key not in _photo_indexes:
         _photo_indexes[key] = work_dir(spark, f"photo-{kind}-index")
     return _photo_indexes[key]

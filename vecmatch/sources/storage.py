@@ -17,8 +17,26 @@ def _fs(spark: SparkSession, folder: str):
     return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def number_of(name: str) -> int:
+    """The number at the end of a part, round or version name; -1 if it has none."""
+    digits = name[len(name.rstrip("0123456789")) :]
+    return int(digits) if digits else -1
+
+
+def table_stamp(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of a table's files: it changes whenever the table does."""
+    _, root, fs = _fs(spark, path)
+    found = [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(root)]
+    return repr(sorted(found))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    _, root, fs = _fs(spark, path)
+    return bool(fs.exists(root) and fs.getFileStatus(root).isDirectory())
+
+
 def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Names of sub-folders of ``folder`` starting with ``prefix`` that hold a ``_SUCCESS`` marker."""
+    """Names of sub-folders of ``folder`` starting with ``prefix`` that hold a ``_SUCCESS`` marker, by number."""
     jvm, root, fs = _fs(spark, folder)
     if not fs.exists(root):
         return []
@@ -27,7 +45,7 @@ def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[st
         name = status.getPath().getName()
         if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             names.append(name)
-    return sorted(names)
+    return sorted(names, key=lambda n: (number_of(n), n))
 
 
 def exists(spark: SparkSession, folder: str) -> bool:

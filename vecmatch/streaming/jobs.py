@@ -22,7 +22,8 @@ from vecmatch.operators import ingest
 from vecmatch.operators import kmeans as km
 from vecmatch.operators.search import exact_search
 from vecmatch.operators.upkeep import CURRENT_COLUMNS, newest_per_face
-from vecmatch.sources.storage import committed_children
+from vecmatch.sources.storage import committed_children, is_folder, number_of
+from vecmatch.sources.tables import table_path
 from vecmatch.session import materialize
 
 
@@ -34,7 +35,7 @@ def read_parts(spark: SparkSession, folder: str, schema: str, below: int | None
     """Union of the committed ``part=`` folders of ``folder`` (optionally only batches below ``below``)."""
     parts = committed_children(spark, folder, "part=")
     if below is not None:
-        parts = [p for p in parts if p < part_name(below)]
+        parts = [p for p in parts if number_of(p) < below]
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[os.path.join(folder, p) for p in parts])
@@ -53,13 +54,12 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int = 1) -> DataFrame:
-    """A stream of the Parquet files of one table in ``folder`` (files named ``<table>.parquet``), oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    """A stream of one table's Parquet files, oldest first; the table is a folder of files or a single file."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    path = table_path(folder, table)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
 
 
 RESULT_SCHEMA = "query_id string, rank int, vec_id bigint, distance double"
@@ -117,7 +117,7 @@ def upsert_arrivals(stream: DataFrame, out: str, dim: int = DEFAULT_DIM) -> Data
     def handle(batch: DataFrame, batch_id: int) -> None:
         candidates = batch.filter(is_valid_vector("embedding", dim))
         incoming = newest_per_face(candidates)
-        earlier = [p for p in committed_children(spark, table, "part=") if p < part_name(batch_id)]
+        earlier = [p for p in committed_children(spark, table, "part=") if number_of(p) < batch_id]
         if earlier:
             previous = spark.read.schema(CURRENT_SCHEMA).parquet(os.path.join(table, earlier[-1]))
             incoming = newest_per_face(previous.unionByName(incoming.select(*CURRENT_COLUMNS)))
