@@ -18,26 +18,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     minima and a join that Spark can split.
     """
     edges = materialize(links.filter("a <> b").select("a", "b").distinct(), "edges")
-    names = None
-    step = 0
+    steps: list[DataFrame] = []
     while not edges.isEmpty():
-        order = lambda c: F.struct(F.xxhash64(c, F.lit(step)).alias("h"), F.col(c).alias("id"))
+        order = lambda c: F.struct(F.xxhash64(c, F.lit(len(steps))).alias("h"), F.col(c).alias("id"))
         both = edges.select(F.col("a").alias("node"), order("a").alias("own"), order("b").alias("other")).unionByName(
             edges.select(F.col("b").alias("node"), order("b").alias("own"), order("a").alias("other"))
         )
         joins = materialize(
             both.groupBy("node").agg(F.least(F.min("own"), F.min("other")).alias("to")).select("node", F.col("to.id").alias("to")), "joins"
         )
-        if names is None:
-            names = joins.withColumnRenamed("to", "root")
-        else:
-            moved = joins.select(F.col("node").alias("root"), "to")
-            names = materialize(names.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "names")
+        # Hashes fall along a chain of joins, so following it one more time merges more nodes and never runs in circles.
+        further = materialize(_followed(joins, joins), "joins")
+        steps.append(further)
         for end in ("a", "b"):
-            edges = edges.join(joins.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
+            edges = edges.join(further.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
         edges = materialize(edges.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
-        step += 1
-    if names is None:
+    if not steps:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
-    least = materialize(names.groupBy("root").agg(F.min("node").alias("component")), "least")
-    return materialize(names.join(least, "root").select("node", "component"), "components")
+    names = steps[0]
+    for later in steps[1:]:
+        names = _followed(names, later)
+    names = materialize(names, "names")
+    least = names.groupBy("to").agg(F.min("node").alias("component"))
+    return materialize(names.join(materialize(least, "least"), "to").select("node", "component"), "components")
+
+
+def _followed(names: DataFrame, joins: DataFrame) -> DataFrame:
+    """``names`` (``node``, ``to``) after the nodes in ``to`` have themselves joined others."""
+    moved = joins.select(F.col("node").alias("to"), F.col("to").alias("next"))
+    return names.join(moved, "to", "left").select("node", F.coalesce("next", "to").alias("to"))
