@@ -62,7 +62,7 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every entity of a text: the terms near it, with a hash of the surroundings they stood in."""
+    """For every entity of a text: the terms near it, their surroundings, and 1 for a term's first entity in the text."""
     for batch in batches:
         rows = []
         for text in batch.column("text").to_pylist():
@@ -74,33 +74,39 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for term in {*before, *after}:
                     if len(term) > 2:
                         seen.setdefault((entity, term), place)
-            rows += [(*key, place) for key, place in seen.items()]
-        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in range(3)], ["entity", "term", "place"])
+            terms = set()
+            for (entity, term), place in seen.items():
+                rows.append((entity, term, place, int(term not in terms)))
+                terms.add(term)
+        columns = [pa.array([r[k] for r in rows], pa.string() if k < 3 else pa.int64()) for k in range(4)]
+        yield pa.RecordBatch.from_arrays(columns, ["entity", "term", "place", "first"])
 
 
 def disclosing_terms(documents: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
     """Terms that reveal a protected entity, with the rows they stand in: ``doc_id`` and ``term``."""
     ship_package(documents.sparkSession)
     texts = documents.select("text")
-    near = texts.mapInArrow(_neighbours, "entity string, term string, place string")
-    places = near.groupBy("entity", "term", F.xxhash64("place").alias("place")).agg(F.count(F.lit(1)).alias("n"))
+    near = texts.mapInArrow(_neighbours, "entity string, term string, place string, first long")
+    places = materialize(
+        near.groupBy("entity", "term", F.xxhash64("place").alias("place")).agg(F.count(F.lit(1)).alias("n"), F.sum("first").alias("first")),
+        "entity-surroundings",
+    )
+    total = max(1, texts.count())
+    pairs = places.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("places")).filter(F.col("places") >= support)
+    least = pairs.groupBy("entity").agg(F.pow(F.max("both") / total, F.lit(1 - disclosure)).alias("least"))
+    # A term occurs at least in the texts where it stands near some entity; many terms fail by that count alone.
+    near_uses = places.groupBy("term").agg(F.sum("first").alias("near_uses"))
     pairs = materialize(
-        places.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("places")).filter(F.col("places") >= support),
+        pairs.join(least, "entity").join(near_uses, "term").filter(F.col("both") / F.greatest("both", "near_uses") >= F.col("least")),
         "near-entities",
     )
     if pairs.isEmpty():
         return documents.select("doc_id", F.lit("").alias("term")).limit(0)
-    # How often the candidate terms and their entities occur in the whole corpus.
+    # How often the candidate terms occur in the whole corpus.
     words = documents.select("doc_id", F.explode_outer(F.array_distinct(ascii_words("text"))).alias("term"))
     uses = materialize(words.join(pairs.select("term").distinct(), "term", "left_semi"), "term-uses")
     of_term = uses.groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
-    total = texts.count()
-    of_entity = pairs.groupBy("entity").agg(F.max("both").alias("entity_uses"))
-    given = F.col("both") / F.greatest("both", "uses")
-    telling = (
-        pairs.join(of_term, "term").join(of_entity, "entity")
-        .filter(given >= F.pow(F.col("entity_uses") / total, F.lit(1 - disclosure))).select("term").distinct()
-    )
+    telling = pairs.join(of_term, "term").filter(F.col("both") / F.greatest("both", "uses") >= F.col("least")).select("term").distinct()
     return uses.join(telling, "term", "left_semi")
 
 
