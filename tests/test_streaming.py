@@ -64,11 +64,11 @@ def test_new_photo_encoding_resumes_without_repeats(spark, sf001):
 
 
 def _folder_tables(spark, source, parts=3):
-    """A copy of the tables as folders of several part files, rows in their order of arrival."""
+    """A copy of the tables as folders of several part files, oldest rows first, so that none is later than a stream allows."""
     target = work_dir(spark, "folder-tables")
-    for table in ("face_vectors", "query_faces", "photo_files"):
+    for table, time in (("face_vectors", "encoded_at"), ("query_faces", "submitted_at"), ("photo_files", "modification_time")):
         rows = read_table(spark, source, table)
-        rows.coalesce(1).write.option("maxRecordsPerFile", rows.count() // parts + 1).parquet(f"{target}/{table}.parquet")
+        rows.repartition(1).sortWithinPartitions(time).write.option("maxRecordsPerFile", rows.count() // parts + 1).parquet(f"{target}/{table}.parquet")
     return target
 
 
