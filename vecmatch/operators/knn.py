@@ -37,6 +37,7 @@ from __future__ import annotations
 import dataclasses
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Iterator, Sequence
 
 import numpy as np
@@ -57,6 +58,8 @@ DEFAULT_BLOCK_BYTES = 128 << 20
 MAX_BROADCAST_PARTS = 16
 # Upper bound on elements of one in-memory distance matrix (query rows x gallery rows).
 _MATRIX_ELEMENTS = 1 << 22
+# Query vectors scored at once.
+_QUERY_TILE = 1 << 11
 # Upper bound on elements of one difference tensor used for exact re-scoring.
 _DIFF_ELEMENTS = 1 << 22
 
@@ -165,6 +168,11 @@ class GalleryBlock:
     cluster: np.ndarray | None
     extras: dict
 
+    @cached_property
+    def items(self) -> tuple:
+        """Code of each row's item, and the item keys by code."""
+        return _factorize(self.keys)
+
 
 def _gallery_from_pandas(pdf: pd.DataFrame, spec: KnnSpec) -> GalleryBlock:
     return GalleryBlock(
@@ -241,7 +249,7 @@ def _score(
     if Q.shape[1] != g.vectors.shape[1]:
         raise ValueError(f"query width {Q.shape[1]} differs from gallery width {g.vectors.shape[1]}")
     X = g.vectors
-    item_codes, item_vals = _factorize(g.keys)
+    item_codes, item_vals = g.items
     n_items = len(item_vals[0])
 
     # vector-level mask of pairs that may be scored
@@ -328,32 +336,47 @@ def _merge_topk(frames: list[pd.DataFrame], spec: KnnSpec) -> pd.DataFrame:
     return df.sort_values(["_q", "distance"] + list(spec.item_keys), kind="stable").groupby("_q", sort=False).head(spec.k)
 
 
+def _query_tiles(qp: QueryPack) -> list[tuple[int, int]]:
+    """Ranges of query keys that hold at most ``_QUERY_TILE`` vectors, or a single key."""
+    cuts = [0]
+    while cuts[-1] < qp.n_keys:
+        fitting = int(np.searchsorted(qp.starts, qp.starts[cuts[-1]] + _QUERY_TILE, "right")) - 1
+        cuts.append(max(cuts[-1] + 1, fitting))
+    return list(zip(cuts, cuts[1:]))
+
+
 def _score_all(qp: QueryPack, blocks: Iterator[GalleryBlock], spec: KnnSpec) -> Iterator[pd.DataFrame]:
-    """Score every query key against a stream of gallery blocks; yields candidate frames."""
-    running: pd.DataFrame | None = None
-    prior = np.full(qp.n_keys, np.inf) if spec.k is not None else None
+    """Score every query key against a stream of gallery blocks; yields candidate frames.
+
+    Queries and gallery rows meet in tiles of bounded size.  In top-k mode a tile of
+    queries merges its new candidates once they are as many as the rows it keeps, so the
+    cost of merging follows the candidates and not the number of tiles.
+    """
+    tiles = _query_tiles(qp)
+    widest = max((int(qp.starts[last] - qp.starts[first]) for first, last in tiles), default=1)
+    rows = max(1, _MATRIX_ELEMENTS // max(1, widest))
+    reached = np.full(qp.n_keys, np.inf) if spec.k is not None else None
+    kept: dict[int, list[pd.DataFrame]] = {}
     for g in blocks:
-        n = len(g.vectors)
-        if n == 0:
-            continue
-        rows = max(1, _MATRIX_ELEMENTS // max(1, len(qp.vectors)))
-        for lo in range(0, n, rows):
-            sub = _slice_block(g, lo, min(n, lo + rows)) if rows < n else g
-            key_step = max(1, _MATRIX_ELEMENTS // max(1, len(sub.vectors)))
-            for klo in range(0, qp.n_keys, key_step):
-                khi = min(qp.n_keys, klo + key_step)
-                cand = _score(qp, klo, khi, sub, spec, prior)
-                if cand is None or not len(cand):
+        for lo in range(0, len(g.vectors), rows):
+            sub = _slice_block(g, lo, min(len(g.vectors), lo + rows))
+            for first, last in tiles:
+                found = _score(qp, first, last, sub, spec, reached)
+                if found is None or not len(found):
                     continue
                 if spec.k is None:
-                    yield cand
-                else:
-                    running = cand if running is None else _merge_topk([running, cand], spec)
-                    full = running.groupby("_q", sort=False)["distance"].agg(["count", "max"])
+                    yield found
+                    continue
+                frames = kept.setdefault(first, [])
+                frames.append(found)
+                if len(frames) == 1 or sum(map(len, frames[1:])) >= len(frames[0]):
+                    best = frames[0] if len(frames) == 1 else _merge_topk(frames, spec)
+                    kept[first] = [best]
+                    full = best.groupby("_q", sort=False)["distance"].agg(["count", "max"])
                     full = full[full["count"] >= spec.k]
-                    prior[full.index.to_numpy()] = full["max"].to_numpy() ** 2
-    if running is not None and len(running):
-        yield running
+                    reached[full.index.to_numpy()] = full["max"].to_numpy() ** 2
+    for frames in kept.values():
+        yield frames[0] if len(frames) == 1 else _merge_topk(frames, spec)
 
 
 def _finish(frames: Iterator[pd.DataFrame], qp: QueryPack, spec: KnnSpec, columns: list[str]) -> Iterator[pd.DataFrame]:
