@@ -83,6 +83,26 @@ def compare_methods(exact: DataFrame, methods: dict, candidates: dict, gallery_s
     return out
 
 
+def side_by_side(exact: DataFrame, methods: dict, query_keys: Sequence[str] = ("query_id",), item_keys: Sequence[str] = ("vec_id",)) -> DataFrame:
+    """The top-k rankings of several methods in one table, each row marked whether the exact ranking holds it.
+
+    Adds ``method``, ``in_exact`` and ``recall``: the method's marked rows for the query
+    divided by the query's exact rows.
+    """
+    qk, ik = list(query_keys), list(item_keys)
+    rows = None
+    for name, ranking in methods.items():
+        r = ranking.select(F.lit(name).alias("method"), *qk, "rank", *ik, "distance")
+        rows = r if rows is None else rows.unionByName(r)
+    marked = rows.join(exact.select(*qk, *ik, F.lit(True).alias("in_exact")), qk + ik, "left").join(
+        exact.groupBy(*qk).agg(F.count(F.lit(1)).alias("_n")), qk
+    )
+    hits = F.count("in_exact").over(Window.partitionBy("method", *qk))
+    return marked.select(
+        "method", *qk, "rank", *ik, "distance", F.coalesce("in_exact", F.lit(False)).alias("in_exact"), (hits / F.col("_n")).alias("recall")
+    )
+
+
 def union_candidates(*candidates: DataFrame, distinct: bool = True, keys: Sequence[str] = ("query_id", "vec_id")) -> DataFrame:
     """Merge candidate tables of the same columns; with ``distinct`` each (query, item) pair once."""
     out = candidates[0]

@@ -170,6 +170,11 @@ class KMeansResult:
     converged: bool
     trace: list = field(default_factory=list)  # (round, moved, cost) per update
 
+    @property
+    def cost(self) -> float:
+        """Sum of the squared distances of all vectors to their final centroids."""
+        return float(self.trace[-1][2])
+
     def table(self, spark: SparkSession) -> DataFrame:
         """cluster_id, size, centroid, rounds, converged."""
         rows = [

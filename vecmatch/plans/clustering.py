@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import threading
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from vecmatch.functions.paths import photo_label
 from vecmatch.operators import ivf
 from vecmatch.operators import kmeans as km
 from vecmatch.plans import common
-from vecmatch.session import work_dir
+from vecmatch.session import materialize, work_dir
 from vecmatch.sources.storage import table_stamp
 from vecmatch.sources.tables import table_path
 
@@ -75,6 +76,20 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.table(spark)
 
 
+def kmeans_seeded_fit(spark: SparkSession, data_dir: str, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
+    """Fit and store an index that starts from randomly drawn vectors; compare its cost with the fixed start's."""
+    g = materialize(common.gallery(spark, data_dir).select("vec_id", "embedding"))
+    seeds = km.seed_centroids(g, n_clusters, seed).orderBy("cluster_id").collect()
+    result = km.kmeans_fit(g, np.array([r["centroid"] for r in seeds]), MAX_UPDATES)
+    ivf.write_index(ivf.build_index(g, result), work_dir(spark, "seeded-cluster-index"))
+    _, fixed, _ = fitted_index(spark, data_dir, n_clusters)
+    drawn = spark.createDataFrame([(r["cluster_id"], r["vec_id"]) for r in seeds], "cluster_id int, seed_vec_id bigint")
+    return result.table(spark).join(drawn, "cluster_id").select(
+        "cluster_id", "seed_vec_id", "size", "centroid", "rounds", "converged",
+        F.lit(result.cost).alias("cost"), F.lit(fixed.cost).alias("fixed_cost"),
+    )
+
+
 def kmeans_round_trace(spark: SparkSession, data_dir: str, n_clusters: int = N_CLUSTERS) -> DataFrame:
     """Per update: vectors that changed cluster, gallery size, and cost under the new centroids."""
     g = common.gallery(spark, data_dir)
@@ -105,6 +120,13 @@ def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.members.select("vec_id", "cluster_id", "centroid_distance")
 
 
+def photo_face_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Photo, person and cluster of every gallery face: the clusters under the names people know."""
+    index, _, _ = fitted_index(spark, data_dir)
+    faces = common.gallery(spark, data_dir).select("vec_id", "path", "face_idx", photo_label("path").alias("label"))
+    return ivf.attach_clusters(faces, index.members)
+
+
 def cluster_member_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-empty cluster's size and ascending member vec_ids (a readable report)."""
     index, _, _ = fitted_index(spark, data_dir)

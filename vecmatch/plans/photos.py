@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vecmatch import DEFAULT_DIM
 from vecmatch.functions.vectors import is_valid_vector
-from vecmatch.operators import encode, ivf
+from vecmatch.operators import encode, evaluate, ivf
 from vecmatch.operators import kmeans as km
 from vecmatch.operators import pca as pca_ops
 from vecmatch.operators import photos as photo_ops
@@ -96,6 +96,37 @@ def _exact_photo_rankings(spark: SparkSession, data_dir: str, k: int, save: bool
     return top.select("query_path", "query_face", "rank", "path", "distance"), folder
 
 
+def photo_rss_exact_match(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Ten nearest gallery photos of every query photo by the positional root-sum-of-squares rule, from the photo files.
+
+    The whole ascending ranking of each query photo is also saved as text lines.
+    """
+    gallery = materialize(decoded_faces(spark, data_dir, common.GALLERY_ROOT))
+    queries = materialize(decoded_faces(spark, data_dir, common.QUERY_ROOT))
+    ranked = materialize(rank_all(photo_ops.photo_match_rss(queries, gallery, None), ("query_path",), ("path",)), "photo-rankings")
+    rankings.write_text(rankings.with_lines(ranked), work_dir(spark, "photo-rss-rankings"), ("query_path",))
+    return ranked.filter(F.col("rank") <= k)
+
+
+def photo_method_comparison(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Top tens of exact, cluster and PCA search for every query face of the photo files, with their recall.
+
+    Each top ten is also saved as text below a line that states its recall.
+    """
+    keys, item = ("query_path", "query_face"), ("path", "face_idx")
+    queries = decoded_faces(spark, data_dir, common.QUERY_ROOT).select(
+        F.col("path").alias("query_path"), F.col("face_idx").alias("query_face"), "embedding"
+    )
+    exact = materialize(knn_join(queries, decoded_faces(spark, data_dir, common.GALLERY_ROOT), k, query_keys=keys, item_keys=item))
+    methods = {"exact": exact, "cluster": photo_cluster_search(spark, data_dir, k=k), "pca": photo_pca_search(spark, data_dir, k)}
+    table = materialize(evaluate.side_by_side(exact, methods, keys, item), "photo-method-comparison")
+    columns = ["method", *keys, "rank", "line"]
+    heads = table.withColumn("rank", F.lit(0)).withColumn("line", F.concat(F.lit("recall "), F.col("recall").cast("string")))
+    lines = rankings.with_lines(table).select(columns).unionByName(heads.select(columns).distinct())
+    rankings.write_text(lines, work_dir(spark, "photo-top-tens"), ("method", *keys))
+    return table
+
+
 def ranking_text_export(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Write the ten-photo rankings as text, one file per query face; return the written lines."""
     top, _ = _exact_photo_rankings(spark, data_dir, k, save=False)
