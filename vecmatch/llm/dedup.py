@@ -34,6 +34,8 @@ TREES = 16
 LEAF = 1024
 BRANCHES = 2
 _COLUMNS = 4096
+#: Bits of the bitmap that tells which texts are needed (8 MB in all, whatever the input), and of each of its rows.
+_MAP_BITS, _ROW_BITS = 1 << 26, 1 << 15
 _SALTS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PROFILE = "doc_id long, n_shingles long, set_id binary, sketch long, tokens array<int>"
 
@@ -121,11 +123,25 @@ def _confirmer(width: int, percent: int):
     return run
 
 
+def _likely_needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """All ``texts`` whose doc_id is in ``ids``, and few others.
+
+    A broadcast bitmap of hashed ids drops the others where they are read, so that the
+    exact join that follows does not shuffle every text for the few it needs.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_MAP_BITS))
+    row, bit = F.shiftright(place, _ROW_BITS.bit_length() - 1), F.pmod(place, F.lit(_ROW_BITS))
+    rows = ids.select(row.alias("row"), bit.alias("bit")).repartition("row").groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.col("bits").substr(F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = texts.withColumn("row", row).join(F.broadcast(rows), "row")
+    return marked.filter(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).select(texts.columns)
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets are similar enough."""
     pairs = materialize(pairs.select("a", "b").distinct(), "candidate-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = materialize(texts.join(ids, "doc_id", "left_semi"), "candidate-texts")
+    needed = materialize(_likely_needed(texts, ids).join(ids, "doc_id", "left_semi"), "candidate-texts")
     both = pairs.join(needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -253,7 +269,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, tre
         small = members.join(nodes.filter(F.col("n") <= LEAF).select("node"), "node", "left_semi")
         near = small.select("node", "rep", "sketch", "component").groupBy("node").applyInArrow(_partners(least), "node long, rep long")
         near = materialize(near, "open-members")
-        full = near.join(texts.select(F.col("doc_id").alias("rep"), "text"), "rep").select("node", F.col("rep").alias("a"), "text")
+        needed = _likely_needed(texts, near.select(F.col("rep").alias("doc_id"))).withColumnRenamed("doc_id", "rep")
+        full = near.join(needed, "rep").select("node", F.col("rep").alias("a"), "text")
         new = full.groupBy("node").applyInArrow(_compare(width, percent), "a long, b long")
         large = sizes[1] > LEAF
         if large:
