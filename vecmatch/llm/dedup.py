@@ -141,20 +141,38 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     """Those of the pairs (a, b) whose full shingle sets are similar enough."""
     pairs = materialize(pairs.select("a", "b").distinct(), "candidate-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = materialize(_likely_needed(texts, ids).join(ids, "doc_id", "left_semi"), "candidate-texts")
+    # An inner join, because Spark moves a semi join below the bitmap's join and then shuffles every text.
+    needed = materialize(_likely_needed(texts, ids).join(ids, "doc_id"), "candidate-texts")
     both = pairs.join(needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
     return materialize(both.mapInArrow(_confirmer(width, percent), "a long, b long").distinct(), "links")
 
 
+def _least_reachable(names: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each name the smallest one that it reaches over ``linked``, a symmetric matrix."""
+    least, last = names, None
+    while last is None or (least != last).any():
+        last = least
+        least = np.minimum(least, np.where(linked, least[None], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max))
+    return least
+
+
 def _partners(least: int):
     def run(members: pa.Table) -> pa.Table:
-        """Members with a promising partner that they are not connected with yet."""
-        sketches, component = members["sketch"].to_numpy(), members["component"].to_numpy()
+        """Members with a promising partner that they are not connected with yet, in sets that hold such partners together.
+
+        A set is named by its members, so one that several nodes hold has the same name in each.
+        """
+        reps, sketches, component = (members[c].to_numpy() for c in ("rep", "sketch", "component"))
         differing = np.bitwise_count((sketches[:, None] ^ sketches[None]).view(np.uint64))
         open_pairs = (differing <= TOKENS - least) & (component[:, None] != component[None])
-        return members.select(["node", "rep"]).filter(pa.array(open_pairs.any(axis=1)))
+        wanted = np.flatnonzero(open_pairs.any(axis=1))
+        reps = reps[wanted]
+        _, place = np.unique(_least_reachable(reps, open_pairs[np.ix_(wanted, wanted)]), return_inverse=True)
+        names = np.zeros(len(reps), np.uint64)
+        np.add.at(names, place, mix(reps.view(np.uint64)))
+        return pa.table({"node": names[place].view(np.int64), "rep": reps})
 
     return run
 
@@ -182,10 +200,7 @@ def _compare(width: int, percent: int):
             held[owner[low:high], column[low:high] - first] = 1
             both += held @ held.T
         linked = (both > 0) & (100 * both.astype(np.int64) >= percent * (sizes[:, None] + sizes[None] - both.astype(np.int64)))
-        root, last = ids.copy(), None
-        while last is None or (root != last).any():
-            last = root
-            root = np.minimum(root, np.where(linked, root[None], np.iinfo(np.int64).max).min(axis=1))
+        root = _least_reachable(ids, linked)
         new = np.flatnonzero(root != ids)
         return pa.table({"a": pa.array(ids[new]), "b": pa.array(root[new])})
 
@@ -247,10 +262,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, tre
     pivots = materialize(
         frontier.groupBy("node").agg(F.min(F.struct("rep", "sketch")).alias("p"), F.count(F.lit(1)).alias("n")).filter("n > 1"), "pivots"
     )
-    met = frontier.join(pivots, "node").filter("rep <> p.rep").filter(_alike("sketch", "p.sketch", least))
+    shared = materialize(frontier.join(pivots, "node"), "shared-nodes")
+    met = shared.filter("rep <> p.rep").filter(_alike("sketch", "p.sketch", least))
     labels = _joined(labels, _confirm(met.select(F.col("rep").alias("a"), F.col("p.rep").alias("b")), texts, width, percent))
 
-    frontier = materialize(frontier.join(pivots.filter("n > 2").select("node"), "node", "left_semi"), "frontier")
+    frontier = shared.filter("n > 2").select("rep", "sketch", "node")
     while True:
         # Nodes whose members are all connected by now have nothing left to find.
         members = materialize(
@@ -267,8 +283,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, tre
         if not sizes[0]:
             break
         small = members.join(nodes.filter(F.col("n") <= LEAF).select("node"), "node", "left_semi")
-        near = small.select("node", "rep", "sketch", "component").groupBy("node").applyInArrow(_partners(least), "node long, rep long")
-        near = materialize(near, "open-members")
+        # A stated number of partitions, as these few bytes take long to compare and would otherwise end up in few tasks.
+        small = small.select("node", "rep", "sketch", "component").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node")
+        near = small.groupBy("node").applyInArrow(_partners(least), "node long, rep long")
+        near = materialize(near.distinct(), "open-members")
         needed = _likely_needed(texts, near.select(F.col("rep").alias("doc_id"))).withColumnRenamed("doc_id", "rep")
         full = near.join(needed, "rep").select("node", F.col("rep").alias("a"), "text")
         new = full.groupBy("node").applyInArrow(_compare(width, percent), "a long, b long")
