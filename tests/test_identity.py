@@ -1,7 +1,10 @@
 """Person-level jobs on a planted gallery: well-separated people whose labels follow distance."""
 
+import re
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vecmatch.operators import identity as idops
 from vecmatch.operators.knn import knn_join
@@ -63,3 +66,30 @@ def test_vote_ties_go_to_the_best_ranked_label(spark):
     )
     got = {r.query_id: (r.label, r.votes, r.voters) for r in idops.vote(nn).collect()}
     assert got == {"q": ("b", 2, 4), "r": (None, 0, 0)}
+
+
+def test_one_person_with_most_faces_is_dealt_to_many_tasks(spark):
+    """Faces of one label meet their mean in several parts, and the figures stay those of plain NumPy."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(400, 4))
+    labels = ["most"] * 390 + ["few"] * 10
+    owners = spark.createDataFrame([(l, v.tolist()) for l, v in zip(labels, vectors)], "label string, embedding array<double>")
+    means = idops.person_means(owners, dim=4)
+    got = {r["label"]: r for r in idops.spread(owners, means).collect()}
+    for label, own in (("most", vectors[:390]), ("few", vectors[390:])):
+        d = np.linalg.norm(own - own.mean(axis=0), axis=1)
+        assert got[label]["vectors"] == len(own)
+        assert np.allclose([got[label]["mean_distance"], got[label]["max_distance"]], [d.mean(), d.max()])
+    parts = owners.select(F.pmod(F.xxhash64("embedding"), F.lit(idops.LABEL_PARTS)).alias("p")).distinct().count()
+    assert parts == idops.LABEL_PARTS
+
+
+def test_matches_within_a_radius_are_not_gathered_by_query(spark):
+    """Without k, partial matches are grouped by query and item together, so one query's matches spread over tasks."""
+    rows = spark.createDataFrame([(i, [float(i % 7), 0.0]) for i in range(200)], "vec_id long, embedding array<double>")
+    query = spark.createDataFrame([("q", [0.0, 0.0])], "query_id string, embedding array<double>")
+    found = knn_join(query, rows.unionByName(rows), None, radius=2.5, unique_pairs=False)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(query_id" in plan
+    assert not re.search(r"hashpartitioning\(query_id#\d+, \d+\)", plan)
+    assert sorted(r["vec_id"] for r in found.collect()) == [i for i in range(200) if i % 7 <= 2]

@@ -589,9 +589,11 @@ def knn_join(
     extras = list(spec.item_extras)
     if spec.k is None and unique_pairs:
         return partial
-    # one row per (query, item): the smallest partial distance, with its extras; the
-    # shuffle on the query key also serves the window below
-    grouped = partial.repartition(*[F.col(c) for c in qk]).groupBy(*qk, *ik)
+    if spec.k is not None:
+        # few rows per query: one shuffle on the query key serves the grouping and the window below
+        partial = partial.repartition(*[F.col(c) for c in qk])
+    # one row per (query, item): the smallest partial distance, with its extras
+    grouped = partial.groupBy(*qk, *ik)
     if extras:
         best = F.min(F.struct(F.col("distance"), *[F.col(e) for e in extras])).alias("_best")
         merged = grouped.agg(best).select(*qk, *ik, "_best.distance", *[F.col(f"_best.{e}").alias(e) for e in extras])
