@@ -49,7 +49,8 @@ def fitted_index(spark: SparkSession, data_dir: str, n_clusters: int = N_CLUSTER
     g = common.gallery(spark, data_dir)
     if before is not None:
         g = g.filter(F.col("encoded_at") < F.lit(before))
-    g = g.select("vec_id", "path", "face_idx", "embedding")
+    # Stored once: the start, every round and the index all read the clean rows from here.
+    g = materialize(g.select("vec_id", "path", "face_idx", "embedding"), "clean-gallery")
     result = fit_gallery(spark, g, n_clusters)
     index = ivf.build_index(g, result, keys=("vec_id",), extra=("path", "face_idx"))
     path = work_dir(spark, "cluster-index")

@@ -45,7 +45,7 @@ def fitted_index(spark: SparkSession, data_dir: str, n_components: int = N_COMPO
     g = common.gallery(spark, data_dir)
     if before is not None:
         g = g.filter(F.col("encoded_at") < F.lit(before))
-    g = g.select("vec_id", "embedding")
+    g = materialize(g.select("vec_id", "embedding"), "clean-gallery")  # read by both passes and the projection
     index = pca_ops.index_with_projection(g, pca_ops.pca_fit(g, n_components, DEFAULT_DIM))
     path = work_dir(spark, "pca-index")
     pca_ops.write_index(index, spark, path)

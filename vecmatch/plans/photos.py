@@ -169,7 +169,7 @@ def photo_match_rss_top10(spark: SparkSession, data_dir: str, k: int = K) -> Dat
 
 def photo_cluster_index_build(spark: SparkSession, data_dir: str, n_clusters: int = N_CLUSTERS) -> DataFrame:
     """Decode gallery photos, fit k-means over all faces and save centroids and memberships."""
-    faces = decoded_faces(spark, data_dir, common.GALLERY_ROOT)
+    faces = materialize(decoded_faces(spark, data_dir, common.GALLERY_ROOT), "decoded-faces")
     result = _photo_kmeans(spark, faces, n_clusters)
     index = ivf.build_index(faces, result, keys=("path", "face_idx"))
     ivf.write_index(index, _photo_index_path(spark, data_dir, "cluster"))
