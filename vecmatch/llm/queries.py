@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecmatch.llm import bpe, credentials, decontaminate, dedup, extract, language, privacy, quality, rules, warc
+from vecmatch.llm import bpe, codes, credentials, decontaminate, dedup, digests, extract, language, lexical, privacy, quality, rules, warc
 from vecmatch.session import work_dir
 
 
@@ -111,3 +111,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones by co-training."""
     documents = _table(spark, data_dir, "documents")
     return quality.score_quality(documents, quality.learn_quality(documents, _table(spark, data_dir, "labels")))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have the same text but for white space, and the one that stays of each group, by a new digest index."""
+    found = digests.deduplicate(_table(spark, data_dir, "documents"), work_dir(spark, "digest-index"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector as a code of 16 bytes, with what the code loses for it and for all vectors of its label."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    found, books = codes.compress(vectors)
+    found = codes.with_label_errors(found.select("vec_id", "label", "code", "error"))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return lexical.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
