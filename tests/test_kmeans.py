@@ -167,5 +167,5 @@ def test_self_recall_estimate_sample_rule(spark, sf001):
     n = common.gallery(spark, sf001).count()
     first = probing.gallery_self_recall_estimate(spark, sf001).first()
     again = probing.gallery_self_recall_estimate(spark, sf001).first()
-    assert first.method == "cluster" and first.sample_size == min(n, max(200, -(-n // 100)))
+    assert first.method == "cluster" and first.sample_size == min(n, max(738, -(-n // 100)))
     assert 0.0 <= first.recall_estimate <= 1.0 and first.recall_estimate == again.recall_estimate

@@ -64,14 +64,42 @@ def test_new_photo_encoding_resumes_without_repeats(spark, sf001):
 
 
 def _folder_tables(spark, source, parts=3):
-    """A copy of the tables as folders of several part files, oldest rows first, so that none is later than a stream allows."""
+    """A copy of the tables as folders of several part files, with their rows in no order of time."""
     target = work_dir(spark, "folder-tables")
-    for table, time in (("face_vectors", "encoded_at"), ("query_faces", "submitted_at"), ("photo_files", "modification_time")):
+    for table, key in (("face_vectors", "vec_id"), ("query_faces", "query_id"), ("photo_files", "path")):
         rows = read_table(spark, source, table)
-        rows.repartition(1).sortWithinPartitions(time).write.option("maxRecordsPerFile", rows.count() // parts + 1).parquet(f"{target}/{table}.parquet")
+        shuffled = rows.repartition(1).sortWithinPartitions(F.xxhash64(key))
+        shuffled.write.option("maxRecordsPerFile", rows.count() // parts + 1).parquet(f"{target}/{table}.parquet")
     return target
 
 
+def _counts(df):
+    return {(str(r.day), r.model): (r.encodings, r.valid) for r in df.collect()}
+
+
+def test_days_are_emitted_when_they_close_and_again_when_late_rows_change_them(spark):
+    """Made-up encodings in three files: a closed day gets a late row and a repeated one in the last file."""
+    folder, out = work_dir(spark, "late-rows"), work_dir(spark, "test-daily-counts")
+    good = [0.5] * 4
+    files = [
+        [(1, "2025-01-06 10:00:00", good), (2, "2025-01-06 23:59:59", None), (3, "2025-01-07 00:00:00", good)],
+        [(4, "2025-03-01 12:00:00", good)],
+        [(5, "2025-01-06 00:00:00", good), (1, "2025-01-06 10:00:00", good)],
+    ]
+    schema = "vec_id long, encoded_at timestamp, embedding array<double>, model string"
+    expected = [{"2025-01-06": (2, 1), "2025-01-07": (1, 1)}, {"2025-03-01": (1, 1)}, {"2025-01-06": (3, 2)}]
+    total = {}
+    for rows, new in zip(files, expected):
+        frame = spark.createDataFrame([(i, None, e, "m") for i, _, e in rows], schema)
+        times = F.create_map(*[F.lit(x) for i, t, _ in rows for x in (i, t)])
+        frame.withColumn("encoded_at", times[F.col("vec_id")].cast("timestamp")).coalesce(1).write.mode("append").parquet(f"{folder}/face_vectors.parquet")
+        total |= {(d, "m"): n for d, n in new.items()}
+        read = jobs.table_stream(spark, folder, "face_vectors", spark.read.parquet(f"{folder}/face_vectors.parquet").schema)
+        assert _counts(jobs.daily_counts(read, out, dim=4)) == total  # each run resumes from the one before
+    emissions = [_counts(spark.read.parquet(f"{out}/emitted/{jobs.part_name(n)}")) for n in range(3)]
+    assert emissions == [{}, {("2025-01-06", "m"): (2, 1), ("2025-01-07", "m"): (1, 1)}, {("2025-01-06", "m"): (3, 2)}]
+
+
 def test_streams_read_tables_stored_as_folders(spark, odd):
     tables = _folder_tables(spark, odd)
     cols = ["query_id", "rank", "vec_id"]

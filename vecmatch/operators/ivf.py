@@ -15,15 +15,17 @@ members of those clusters by full distance with the blocked k-NN kernel.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Sequence
+from typing import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vecmatch.operators import kmeans as km
-from vecmatch.operators.knn import knn_join
-from vecmatch.session import materialize
+from vecmatch.operators.knn import arrow_matrix, knn_join
+from vecmatch.session import materialize, ship_package
 
 
 @dataclass
@@ -73,6 +75,32 @@ def rank_clusters(index: ClusterIndex, queries: DataFrame, query_keys: Sequence[
     return ranked.select(*query_keys, "cluster_id", F.col("rank").alias("probe_rank"), "distance", "size")
 
 
+def nearest_clusters(vectors: DataFrame, centroids: DataFrame, n: int, vec: str = "embedding") -> DataFrame:
+    """``vectors`` with ``probes``, the ids of the ``n`` clusters with the nearest centroids in ascending order.
+
+    One pass over the vectors where they are, for tables as large as the gallery.  Equal
+    distances go to the lower cluster_id, as in ``rank_clusters``.
+    """
+    ship_package(vectors.sparkSession)
+    rows = centroids.orderBy("cluster_id").collect()
+    ids, centres = np.array([r["cluster_id"] for r in rows], np.int32), np.array([r["embedding"] for r in rows])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            points = arrow_matrix(batch.column(vec))
+            apart = np.empty((len(points), len(ids)))
+            for k, centre in enumerate(centres):
+                gap = points - centre
+                apart[:, k] = np.sqrt(np.einsum("ij,ij->i", gap, gap))
+            nearest = np.sort(np.argsort(apart, axis=1, kind="stable")[:, :n], axis=1)
+            cuts = np.arange(0, nearest.size + 1, max(1, nearest.shape[1]), dtype=np.int32)
+            yield batch.append_column("probes", pa.ListArray.from_arrays(cuts, ids[nearest.ravel()]))
+
+    return vectors.mapInArrow(run, T.StructType([*vectors.schema, T.StructField("probes", T.ArrayType(T.IntegerType()))]))
+
+
 def fixed_probes(ranked: DataFrame, nprobe: int | None = 3, probe_ranks: Sequence[int] | None = None) -> DataFrame:
     """Keep probe ranks 1..nprobe, or exactly ``probe_ranks`` (ranks beyond the clusters are skipped)."""
     if probe_ranks is not None:

@@ -198,3 +198,21 @@ STREAMING_CLUSTER_ASSIGNMENT_SQL = _fit(gallery_filter=_BEFORE_CUTOFF) + _NEARES
     "\nSELECT vec_id, cluster_id, centroid_distance FROM fit_members UNION ALL "
     "SELECT vec_id, cluster_id, centroid_distance FROM placed"
 )
+
+PERSON_CLUSTER_REACH_SQL = _fit() + r""", owners AS (
+    SELECT vec_id, path, cluster_id, embedding, regexp_extract(regexp_extract(path, '[^/]*$'), '(?s)^(.*)_[0-9]+\.[^.]+$', 1) AS label
+    FROM g JOIN fit_members USING (vec_id)
+    WHERE face_idx = 0 AND regexp_matches(regexp_extract(path, '[^/]*$'), '(?s)^(.*)_[0-9]+\.[^.]+$')
+), probed AS (
+    SELECT vec_id, cluster_id FROM (
+        SELECT o.vec_id, c.cluster_id, row_number() OVER (PARTITION BY o.vec_id ORDER BY list_distance(o.embedding, c.centroid), c.cluster_id) AS r
+        FROM owners o CROSS JOIN fit_centroids c WHERE c.size > 0
+    ) WHERE r <= 3
+), pairs AS (
+    SELECT a.label, count(*) AS pairs, count(p.vec_id) AS reached
+    FROM owners a JOIN owners b ON a.label = b.label AND a.path <> b.path LEFT JOIN probed p ON p.vec_id = a.vec_id AND p.cluster_id = b.cluster_id
+    GROUP BY a.label
+)
+SELECT label, count(*) AS faces, count(DISTINCT cluster_id) AS clusters, coalesce(any_value(pairs), 0) AS pairs, coalesce(any_value(reached), 0) AS reached,
+       any_value(reached) / any_value(pairs) AS reach
+FROM owners LEFT JOIN pairs USING (label) GROUP BY label"""

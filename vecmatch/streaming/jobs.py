@@ -10,7 +10,9 @@ state lives in the output table, not in executor memory.
 
 from __future__ import annotations
 
+import datetime
 import os
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,38 +132,70 @@ def upsert_arrivals(stream: DataFrame, out: str, dim: int = DEFAULT_DIM) -> Data
     return spark.read.schema(CURRENT_SCHEMA).parquet(os.path.join(table, parts[-1]))
 
 
-COUNT_SCHEMA = "day date, model string, encodings bigint, valid bigint"
+SEEN_SCHEMA = "vec_id bigint, day date, model string, valid boolean"
+CHANGE_SCHEMA = "day date, model string, encodings bigint, valid bigint, newest timestamp, batch bigint"
+EMITTED_SCHEMA = "day date, model string, encodings bigint, valid bigint, batch bigint"
 
 
-def daily_counts(stream: DataFrame, out: str, lateness: str = "21 days", dim: int = DEFAULT_DIM) -> DataFrame:
-    """Encodings and valid encodings per UTC day of encoded_at and model, late rows included.
+def _due(changes: DataFrame, emitted: DataFrame, closed_before=None) -> DataFrame:
+    """Totals of the days that changed since they were last emitted, of all such days or only of closed ones."""
+    totals = changes.groupBy("day", "model").agg(
+        F.sum("encodings").alias("encodings"), F.sum("valid").alias("valid"), F.max("batch").alias("batch")
+    )
+    if closed_before is not None:
+        totals = totals.filter(F.date_add("day", 1) <= F.lit(closed_before))
+    last = emitted.groupBy("day", "model").agg(F.max("batch").alias("_last"))
+    fresh = F.col("_last").isNull() | (F.col("_last") < F.col("batch"))
+    return totals.join(last, ["day", "model"], "left").filter(fresh).select("day", "model", "encodings", "valid", "batch")
+
+
+def daily_counts(stream: DataFrame, out: str, open_days: int = 21, dim: int = DEFAULT_DIM) -> DataFrame:
+    """Encodings and valid encodings per UTC day of encoded_at and model; every row counts, however late.
 
-    Repeats are dropped within the watermark (a repeat carries the same vec_id and
-    encoded_at).  Day windows are stateful aggregates that close once the watermark
-    passes them; each micro-batch writes the windows it changed, and the final table
-    keeps each (day, model) row from the latest batch that touched it.
+    A day is emitted when it closes, ``open_days`` after its end in the time of the newest
+    row, and again whenever a later row changes it.  Days still open when the input ends are
+    emitted then.  The result holds the latest emission of each day and model.
+
+    The state is kept in folders, one part per micro-batch: the encodings counted so far,
+    stored by day so that a batch reads only the days it brings rows for; each batch's
+    changes to the counts; and what was emitted.  A batch builds on the parts before its own
+    and overwrites its own, so a restart neither loses nor repeats rows.
     """
     spark = stream.sparkSession
-    updates = os.path.join(out, "updates")
-    rows = (
-        stream.withWatermark("encoded_at", lateness)
-        .dropDuplicates(["vec_id", "encoded_at"])
-        .withColumn("_valid", is_valid_vector("embedding", dim).cast("long"))
-    )
-    counts = rows.groupBy(F.window("encoded_at", "1 day"), "model").agg(
-        F.count(F.lit(1)).alias("encodings"), F.sum("_valid").alias("valid")
-    )
-    day = F.date_from_unix_date((F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
+    seen, changes, emitted = (os.path.join(out, name) for name in ("seen", "changes", "emitted"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("encoded_at") / 86_400_000_000).cast("int"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(day.alias("day"), "model", "encodings", "valid", F.lit(batch_id).alias("batch")).write.mode(
-            "overwrite"
-        ).parquet(os.path.join(updates, part_name(batch_id)))
-
-    run_to_end(counts, handle, os.path.join(out, "_checkpoint"), output_mode="update")
-    latest = read_parts(spark, updates, COUNT_SCHEMA + ", batch long")
-    best = latest.groupBy("day", "model").agg(F.max(F.struct("batch", "encodings", "valid")).alias("_b"))
-    return best.select("day", "model", F.col("_b.encodings").cast("bigint").alias("encodings"), F.col("_b.valid").cast("bigint").alias("valid"))
+        part = part_name(batch_id)
+        rows = batch.select("vec_id", day.alias("day"), "model", is_valid_vector("embedding", dim).alias("valid"), "encoded_at")
+        rows = materialize(rows.dropDuplicates(["vec_id"]), "arrivals")
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        known = _seen_before(spark, seen, batch_id).filter(F.col("day").isin(days)).select("vec_id", "day")
+        new = materialize(rows.join(known, ["vec_id", "day"], "left_anti"), "new-arrivals")
+        new.drop("encoded_at").write.mode("overwrite").partitionBy("day").parquet(os.path.join(seen, part))
+        new.groupBy("day", "model").agg(
+            F.count(F.lit(1)).alias("encodings"), F.sum(F.col("valid").cast("long")).alias("valid"),
+            F.max("encoded_at").alias("newest"), F.lit(batch_id).cast("long").alias("batch"),
+        ).write.mode("overwrite").parquet(os.path.join(changes, part))
+        so_far = read_parts(spark, changes, CHANGE_SCHEMA, below=batch_id + 1)
+        newest = so_far.agg(F.date_sub(F.max("newest").cast("date"), open_days)).first()[0]
+        if newest is None:
+            newest = datetime.date.min
+        due = _due(so_far, read_parts(spark, emitted, EMITTED_SCHEMA, below=batch_id), newest)
+        due.write.mode("overwrite").parquet(os.path.join(emitted, part))
+
+    run_to_end(stream, handle, os.path.join(out, "_checkpoint"))
+    closed = read_parts(spark, emitted, EMITTED_SCHEMA)
+    still_open = materialize(_due(read_parts(spark, changes, CHANGE_SCHEMA), closed), "open-days")
+    latest = closed.unionByName(still_open).groupBy("day", "model").agg(F.max(F.struct("batch", "encodings", "valid")).alias("last"))
+    return latest.select("day", "model", "last.encodings", "last.valid")
+
+
+def _seen_before(spark: SparkSession, seen: str, batch_id: int) -> DataFrame:
+    """Encodings that earlier batches counted; Spark reads only the days that a filter asks for."""
+    parts = [p for p in committed_children(spark, seen, "part=") if number_of(p) < batch_id]
+    read = [spark.read.schema(SEEN_SCHEMA).option("basePath", os.path.join(seen, p)).parquet(os.path.join(seen, p)) for p in parts]
+    return reduce(DataFrame.unionByName, read, spark.createDataFrame([], SEEN_SCHEMA))
 
 
 def ingest_photos(
