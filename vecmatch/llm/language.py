@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,29 +97,32 @@ def _has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
+def _judge(texts: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array]:
+    """Language and score of every text."""
+    best, score = np.zeros(len(texts), np.int64), np.ones(len(texts))
+    if model.net is not None:
+        for part in text_slices(texts):
+            sizes = np.diff(part.bounds)
+            owner, start, length = _windows(sizes)
+            total = np.zeros((len(sizes), len(model.languages)))
+            for at in range(0, len(owner), _CHUNK):
+                own = owner[at : at + _CHUNK]
+                codes = _codes(part.data, part.bounds[own] + start[at : at + _CHUNK], length[at : at + _CHUNK])
+                logs = np.log(model.net.probabilities(codes) + 1e-6)
+                np.add.at(total, own, logs * length[at : at + _CHUNK, None])
+            chance = softmax(total / np.maximum(sizes, 1)[:, None])
+            best[part.first : part.last] = chance.argmax(axis=1)
+            score[part.first : part.last] = chance.max(axis=1)
+    known = np.array([_has_letter(t.as_py()) for t in texts], bool) & bool(model.languages)
+    names = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
+    return pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0))
+
+
 def _predictor(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            best, score = np.zeros(len(batch), np.int64), np.ones(len(batch))
-            if model.net is not None:
-                for part in text_slices(texts):
-                    sizes = np.diff(part.bounds)
-                    owner, start, length = _windows(sizes)
-                    total = np.zeros((len(sizes), len(model.languages)))
-                    for at in range(0, len(owner), _CHUNK):
-                        own = owner[at : at + _CHUNK]
-                        codes = _codes(part.data, part.bounds[own] + start[at : at + _CHUNK], length[at : at + _CHUNK])
-                        logs = np.log(model.net.probabilities(codes) + 1e-6)
-                        np.add.at(total, own, logs * length[at : at + _CHUNK, None])
-                    chance = softmax(total / np.maximum(sizes, 1)[:, None])
-                    best[part.first : part.last] = chance.argmax(axis=1)
-                    score[part.first : part.last] = chance.max(axis=1)
-            known = np.array([_has_letter(t) for t in texts.to_pylist()], bool) & bool(model.languages)
-            names = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-            yield batch.drop_columns(["text"]).append_column("lang_pred", pa.array(names, pa.string())).append_column(
-                "score", pa.array(np.where(known, score, 0.0))
-            )
+            names, scores = _judge(batch.column("text"), model)
+            yield batch.drop_columns(["text"]).append_column("lang_pred", names).append_column("score", scores)
 
     return run
 
@@ -135,5 +139,9 @@ def predict_languages(documents: DataFrame, model: LanguageModel, keep: tuple[st
 
 def keep_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``documents`` without those whose language is ``und``; all columns stay as they are."""
-    rows = documents.select(F.struct(*documents.columns).alias("row"), "text")
-    return predict_languages(rows, model, ("row",)).filter(F.col("lang_pred") != UNKNOWN).select("row.*")
+    ship_package(documents.sparkSession)
+
+    def known(texts: pa.Array) -> pa.Array:
+        return pc.not_equal(_judge(texts, model)[0], UNKNOWN)
+
+    return documents.filter(F.arrow_udf(known, "boolean")("text"))

@@ -17,13 +17,15 @@ shape if they hold digits, wherever they stand.
 from __future__ import annotations
 
 import re
+import string
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecmatch.llm.textbatch import output_schema
 from vecmatch.llm.wordcolumns import LOWER, UPPER, WORD, ascii_words
 from vecmatch.session import materialize, ship_package
 
@@ -31,8 +33,9 @@ DISCLOSURE = 0.9
 SUPPORT = 5
 NEAR = 5  # words on either side of an entity
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_LOCAL = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+_DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT, _WORD, _LOWER = re.compile("[0-9]"), re.compile(WORD), str.maketrans(UPPER, LOWER)
@@ -45,14 +48,37 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses ``[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\\.[A-Za-z0-9-]+)+``, found from each @ to both sides."""
+    free = 0  # where the next address may start
+    at = text.find("@")
+    while at >= 0:
+        domain = _DOMAIN.match(text, at)
+        start = free + len(text[free:at].rstrip(_LOCAL))
+        if domain and start < at:
+            yield start, domain.end()
+        free = domain.end() if domain and start < at else at + 1
+        at = text.find("@", free)
+
+
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Every four parts of a dotted number in turn, if none is above 255."""
+    for run in _DOTTED.finditer(text):
+        parts, start = run[0].split("."), run.start()
+        for k in range(0, len(parts) - 3, 4):
+            four = parts[k : k + 4]
+            end = start + sum(map(len, four)) + 3
+            if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in four):
+                yield start, end
+            start = end + 1
+
+
 def personal_data(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of the personal data that patterns find, by kind and then start."""
-    found = []
-    if "@" in text:
-        found += [("email", *m.span()) for m in _EMAIL.finditer(text)]
+    """(kind, start, end) of the personal data that patterns find, by kind and then start; time grows with the text's length."""
+    found = [("email", *span) for span in _emails(text)]
     if _DIGIT.search(text):
         if "." in text:
-            found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+            found += [("ip", *span) for span in _addresses(text)]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 16 and 16 <= len(digits := re.sub("[^0-9]", "", m[0])) <= 19 and _luhn(digits):
                 found.append(("card", *m.span()))
@@ -61,21 +87,28 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _near_entities(text: str) -> Iterator[tuple[str, str, str]]:
+    """Once per entity and term near it: both, and the surroundings; and once per entity alone, with an empty term."""
+    found = personal_data(text)
+    words = [m.span() for m in _WORD.finditer(text)] if found else []
+    seen = set()
+    for kind, start, end in found:
+        before, after = bisect_right(words, start, key=lambda w: w[1]), bisect_left(words, end, key=lambda w: w[0])
+        near = [[text[a:b].translate(_LOWER) for a, b in side] for side in (words[max(0, before - NEAR) : before], words[after : after + NEAR])]
+        entity, place = f"{kind}:{text[start:end].translate(_LOWER)}", " ".join(near[0] + ["|"] + near[1])
+        for term in {"", *near[0], *near[1]}:
+            if (entity, term) not in seen:
+                seen.add((entity, term))
+                yield entity, term, place if term else ""
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every entity of a text: the terms near it, their surroundings, and 1 for a term's first entity in the text."""
+    """What ``_near_entities`` finds, with 1 for a term's first entity in its text."""
     for batch in batches:
         rows = []
-        for text in batch.column("text").to_pylist():
-            seen = {}
-            for kind, start, end in personal_data(text or ""):
-                before = [w.translate(_LOWER) for w in _WORD.findall(text[max(0, start - 40 * NEAR) : start])][-NEAR:]
-                after = [w.translate(_LOWER) for w in _WORD.findall(text[end : end + 40 * NEAR])][:NEAR]
-                entity, place = f"{kind}:{text[start:end].translate(_LOWER)}", " ".join(before + ["|"] + after)
-                for term in {*before, *after}:
-                    if len(term) > 2:
-                        seen.setdefault((entity, term), place)
+        for text in batch.column("text"):
             terms = set()
-            for (entity, term), place in seen.items():
+            for entity, term, place in _near_entities(text.as_py() or ""):
                 rows.append((entity, term, place, int(term not in terms)))
                 terms.add(term)
         columns = [pa.array([r[k] for r in rows], pa.string() if k < 3 else pa.int64()) for k in range(4)]
@@ -92,8 +125,9 @@ def disclosing_terms(documents: DataFrame, disclosure: float = DISCLOSURE, suppo
         "entity-surroundings",
     )
     total = max(1, texts.count())
-    pairs = places.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("places")).filter(F.col("places") >= support)
-    least = pairs.groupBy("entity").agg(F.pow(F.max("both") / total, F.lit(1 - disclosure)).alias("least"))
+    near = places.filter("term <> ''").groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("places"))
+    pairs = near.filter(F.col("places") >= support)
+    least = places.filter("term = ''").select("entity", F.pow(F.col("n") / total, F.lit(1 - disclosure)).alias("least"))
     # A term occurs at least in the texts where it stands near some entity; many terms fail by that count alone.
     near_uses = places.groupBy("term").agg(F.sum("first").alias("near_uses"))
     pairs = materialize(
@@ -110,20 +144,31 @@ def disclosing_terms(documents: DataFrame, disclosure: float = DISCLOSURE, suppo
     return uses.join(telling, "term", "left_semi")
 
 
-def _finder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        every = []
-        for text, terms in zip(batch.column("text").to_pylist(), batch.column("_terms").to_pylist()):
-            found = personal_data(text or "")
-            if terms:
-                known = set(terms)
-                covered = [(s, e) for _, s, e in found]
-                found += [
-                    ("term", *m.span()) for m in _WORD.finditer(text)
-                    if m[0].translate(_LOWER) in known and not any(s < m.end() and m.start() < e for s, e in covered)
-                ]
-            every.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
-        yield batch.drop_columns(["_terms"]).append_column("findings", pa.array(every, _ARROW))
+def _findings(text: str, terms: list[str] | None) -> list[tuple[str, int, int]]:
+    """Personal data, then the given terms where they stand outside of it."""
+    found = personal_data(text)
+    if not terms:
+        return found
+    known, taken = set(terms), sorted((s, e) for _, s, e in found)
+    ends = list(accumulate((e for _, e in taken), max))
+    for m in _WORD.finditer(text):
+        if m[0].translate(_LOWER) in known:
+            before = bisect_left(taken, (m.end(),))  # spans that start before the term ends
+            if not before or ends[before - 1] <= m.start():
+                found.append(("term", *m.span()))
+    return found
+
+
+def _with_terms(documents: DataFrame, disclosure: float, support: int) -> DataFrame:
+    """Each row as ``row``, with its ``text`` and the disclosing ``terms`` that stand in it."""
+    ship_package(documents.sparkSession)
+    terms = disclosing_terms(documents, disclosure, support).groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
+    return documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "text").join(materialize(terms, "disclosing-terms"), "doc_id", "left")
+
+
+def _find(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    every = [_findings(t.as_py() or "", w.as_py()) for t, w in zip(texts, terms)]
+    return pa.array([[dict(zip(("kind", "start", "end"), f)) for f in found] for found in every], _ARROW)
 
 
 def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
@@ -131,32 +176,25 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, sup
 
     Findings are ordered by kind (e-mail, IP, card, phone, then disclosing terms) and start.
     A null or empty text has none.  Rows that repeat a doc_id share their terms; rows
-    without one are searched for patterns only.  Input columns called ``_terms`` or
-    ``findings`` are replaced.
+    without one are searched for patterns only.  An input column called ``findings`` is replaced.
     """
-    terms = materialize(
-        disclosing_terms(documents, disclosure, support).groupBy("doc_id").agg(F.collect_set("term").alias("_terms")), "disclosing-terms"
-    )
-    rows = documents.drop("_terms", "findings").join(terms, "doc_id", "left").select(*documents.drop("_terms", "findings").columns, "_terms")
-    return rows.mapInArrow(_finder, output_schema(rows, "_terms", f"findings {_FINDINGS}"))
+    rows = _with_terms(documents.drop("findings"), disclosure, support)
+    return rows.select("row", F.arrow_udf(_find, _FINDINGS)("text", "terms").alias("findings")).select("row.*", "findings")
 
 
-def _masked(text: str, findings: list[dict]) -> str:
+def _masked(text: str, terms: list[str] | None) -> str:
     out, at = [], 0
-    for f in sorted(findings, key=lambda f: (f["start"], -f["end"])):
-        if f["start"] >= at:
-            value = text[f["start"] : f["end"]]
-            shape = _DIGIT.sub("#", value) if f["kind"] == "term" else f"[{f['kind']}]"
-            out += [text[at : f["start"]], shape if shape != value else ""]
-        at = max(at, f["end"])
+    for kind, start, end in sorted(_findings(text, terms), key=lambda f: (f[1], -f[2])):
+        if start >= at:
+            value = text[start:end]
+            shape = _DIGIT.sub("#", value) if kind == "term" else f"[{kind}]"
+            out += [text[at:start], shape if shape != value else ""]
+        at = max(at, end)
     return "".join(out) + text[at:]
 
 
-def _masker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [_masked(t, f) if f else t for t, f in zip(batch.column("text").to_pylist(), batch.column("findings").to_pylist())]
-        where = batch.schema.get_field_index("text")
-        yield batch.set_column(where, "text", pa.array(texts, pa.string())).drop_columns(["findings"])
+def _mask(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    return pa.array([_masked(t.as_py(), w.as_py()) if t.is_valid else None for t, w in zip(texts, terms)], pa.string())
 
 
 def sanitise(documents: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
@@ -164,6 +202,5 @@ def sanitise(documents: DataFrame, disclosure: float = DISCLOSURE, support: int
 
     Only ``text`` changes; all other columns, whatever their names, stay as they are.
     """
-    found = find_personal_data(documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "text"), disclosure, support)
-    masked = found.mapInArrow(_masker, output_schema(found, "findings", ""))
-    return masked.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    rows = _with_terms(documents, disclosure, support)
+    return rows.select("row", F.arrow_udf(_mask, "string")("text", "terms").alias("clean")).select(F.col("row").withField("text", F.col("clean")).alias("row")).select("row.*")
