@@ -24,7 +24,7 @@ from vecmatch.session import ship_package
 _PIECE = re.compile(
     r"""(?P<raw><(?P<name>script|style|noscript|template|svg|iframe|title|textarea|object|canvas)\b(?:[^>"']|"[^"]*"|'[^']*')*+(?:/>|>.*?(?:</(?P=name)\s*>|\Z)))"""
     r"""|(?P<comment><!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z))"""
-    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)"""
+    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)"""
     r"""|(?P<broken></?[a-zA-Z][^>]*(?:>|\Z))""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -78,6 +78,10 @@ LABELLED = [
     (4, 0.2, 3, 0.0, 5, 0.0, 0, 0, 0), (8, 0.0, 50, 0.0, 0, 0.0, 0, 0, 0), (2, 0.5, 1, 0.0, 3, 0.0, 0, 0, 0), (6, 0.7, 8, 0.5, 30, 0.0, 0, 0, 0),
 ]
 
+# Paragraphs of an article with few links are main text at any length, whatever stands around them.
+_AROUND = ((0, 0.0), (4, 1.0), (60, 0.0), (300, 0.0))
+LABELLED += [(words, linked, *before, *after, 0, 1, 1) for words in (2, 9, 30, 120, 400) for linked in (0.0, 0.3) for before in _AROUND for after in _AROUND]
+
 
 def grow(rows: np.ndarray, depth: int = 7):
     """A decision tree on the last column: (feature, limit, tree up to the limit, tree above it), or a label."""
@@ -117,18 +121,23 @@ def text_blocks(page: str) -> list[Block]:
     texts: list[str] = []
     linked: list[str] = []
     in_link, at = False, 0
+    named = False  # the paragraph is furniture by its own name
+    hidden: list[str] = []  # open inline elements from one that is furniture by its name
 
     def finish():
+        hidden.clear()
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
             words = text.count(" ") + 1
             links = len(html.unescape("".join(linked)).split())
             _, furniture, article = open_elements[-1] if open_elements else ("", False, False)
-            blocks.append(Block(text, words, min(1.0, links / words), furniture, article))
+            blocks.append(Block(text, words, min(1.0, links / words), furniture or named, article))
         texts.clear()
         linked.clear()
 
     def add(text: str):
+        if hidden:
+            return
         texts.append(text)
         if in_link:
             linked.append(text)
@@ -147,8 +156,14 @@ def text_blocks(page: str) -> list[Block]:
                 linked.append(" ")
             elif tag == "br":
                 add(" ")
+            if tag not in _VOID and (hidden or not m["close"] and _names_furniture(m["attributes"])):
+                if not m["close"]:
+                    hidden.append(tag)
+                elif tag in hidden:
+                    del hidden[len(hidden) - 1 - hidden[::-1].index(tag) :]
             continue
         finish()
+        named = tag == "p" and not m["close"] and _names_furniture(m["attributes"])
         if m["close"]:
             depth = next((k for k in range(len(open_elements) - 1, -1, -1) if open_elements[k][0] == tag), None)
             if depth is not None:
