@@ -36,6 +36,17 @@ def test_ties_break_by_lower_id(spark, opts):
     assert [r.vec_id for r in top3] == [1, 5, 2]
 
 
+@pytest.mark.parametrize("opts", STRATEGIES, ids=["broadcast", "parts", "blocks"])
+def test_distances_beyond_the_range_of_doubles_are_infinite(spark, opts):
+    g = _gallery(spark, [(1, [1e200, 0.0]), (2, [0.0, 1.0]), (3, [-1e200, 0.0]), (4, [1e200, 1e150]), (5, [0.0, 3.0])])
+    q = _queries(spark, [("far", [1e200, 0.0]), ("near", [0.0, 0.0])])
+    expected = {"near": [(2, 1.0), (5, 3.0), (1, np.inf), (3, np.inf)], "far": [(1, 0.0), (4, 1e150), (2, np.inf), (3, np.inf)]}
+    rows = knn_join(q, g, 4, **opts).orderBy("query_id", "rank").collect()
+    assert {k: [(r.vec_id, r.distance) for r in rows if r.query_id == k] for k in expected} == expected
+    assert score_pairs(g, q, **opts).count() == 10
+    assert {(r.query_id, r.vec_id) for r in knn_join(q, g, None, radius=2.0, **opts).collect()} == {("far", 1), ("near", 2)}
+
+
 def test_repeated_deliveries_count_once(spark):
     g = _gallery(spark, [(1, [0.0, 0.0]), (1, [0.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [2.0, 0.0])])
     q = _queries(spark, [("q", [0.0, 0.0])])

@@ -24,7 +24,8 @@ Two physical strategies share the same block scorer:
 Distances are Euclidean in double.  Candidates are found with one matrix product
 (|q|^2 + |x|^2 - 2 q.x) and then re-scored exactly as sqrt(sum((q - x)^2)) with a
 tolerance that covers the product's rounding, so the result equals a brute-force
-scan, ties included (ties go to the smaller item key).
+scan, ties included (ties go to the smaller item key).  A distance whose square exceeds
+the range of doubles is infinite; such pairs are returned after all others.
 
 An *item* may own several vectors (a photo with several faces) and a *query* may
 too; the distance between a query and an item is then the smallest distance over
@@ -62,6 +63,8 @@ _MATRIX_ELEMENTS = 1 << 22
 _QUERY_TILE = 1 << 11
 # Upper bound on elements of one difference tensor used for exact re-scoring.
 _DIFF_ELEMENTS = 1 << 22
+# Squared norm beyond which the matrix product may overflow.
+_LARGE_NORM = np.finfo(np.float64).max / 8
 
 
 @dataclass(frozen=True)
@@ -221,10 +224,26 @@ def _exact_sq(qv: np.ndarray, xv: np.ndarray, qi: np.ndarray, xi: np.ndarray) ->
     out = np.empty(len(qi))
     d = max(qv.shape[1], 1)
     step = max(1, _DIFF_ELEMENTS // d)
-    for lo in range(0, len(qi), step):
-        hi = min(len(qi), lo + step)
-        diff = qv[qi[lo:hi]] - xv[xi[lo:hi]]
-        out[lo:hi] = np.einsum("ij,ij->i", diff, diff)
+    with np.errstate(over="ignore"):
+        for lo in range(0, len(qi), step):
+            hi = min(len(qi), lo + step)
+            diff = qv[qi[lo:hi]] - xv[xi[lo:hi]]
+            out[lo:hi] = np.einsum("ij,ij->i", diff, diff)
+    return out
+
+
+def _approximate_sq(qv: np.ndarray, xv: np.ndarray, qsq: np.ndarray, xsq: np.ndarray) -> np.ndarray:
+    """Squared distances of all pairs by one matrix product.
+
+    Pairs with a vector too long for the product are computed one by one, and held at the
+    largest finite number, so that infinity can mark pairs that must not be scored.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        out = qsq[:, None] + xsq[None, :] - 2.0 * (qv @ xv.T)
+    long_q, long_x = qsq > _LARGE_NORM, xsq > _LARGE_NORM
+    if long_q.any() or long_x.any():
+        qi, xi = np.nonzero(long_q[:, None] | long_x[None, :])
+        out[qi, xi] = np.minimum(_exact_sq(qv, xv, qi, xi), np.finfo(np.float64).max)
     return out
 
 
@@ -270,14 +289,14 @@ def _score(
     qsq = qp.sq[r_lo:r_hi]
     xsq = np.einsum("ij,ij->i", X, X)
     exhaustive = spec.k is None and spec.radius is None
-    tol = 1e-9 * (float(qsq.max()) + float(xsq.max()) + 1.0)
+    tol = 1e-9 * (float(qsq[qsq <= _LARGE_NORM].max(initial=0)) + float(xsq[xsq <= _LARGE_NORM].max(initial=0)) + 1.0)
     item_order = np.argsort(item_codes, kind="stable")
     item_starts = np.searchsorted(item_codes[item_order], np.arange(n_items + 1))
 
     if exhaustive:
         qi, xi = np.nonzero(np.ones((len(Q), n), dtype=bool) if mask is None else mask)
     else:
-        approx = qsq[:, None] + xsq[None, :] - 2.0 * (Q @ X.T)
+        approx = _approximate_sq(Q, X, qsq, xsq)
         if mask is not None:
             approx = np.where(mask, approx, np.inf)
         # reduce to (query key, item) minima; columns in item-code order
@@ -289,7 +308,7 @@ def _score(
         if spec.k is not None and n_items > spec.k:
             bound = np.partition(by_key, spec.k - 1, axis=1)[:, spec.k - 1] + tol
         if prior is not None:
-            bound = np.minimum(bound, prior[key_lo:key_hi] + tol)
+            bound = np.minimum(bound, prior[key_lo:key_hi] * (1 + 1e-12) + tol)
         if spec.radius is not None:
             bound = np.minimum(bound, spec.radius * spec.radius + tol)
         cand_key, cand_item = np.nonzero((by_key <= bound[:, None]) & np.isfinite(by_key))
@@ -304,13 +323,14 @@ def _score(
         qi = key_starts[cand_key][rep] + off // icount[rep]
         xi = item_order[item_starts[cand_item][rep] + off % icount[rep]]
 
+    if mask is not None and not exhaustive:
+        allowed = mask[qi, xi]
+        qi, xi = qi[allowed], xi[allowed]
     if len(qi) == 0:
         return None
     exact = _exact_sq(Q, X, qi, xi)
-    if mask is not None and not exhaustive:
-        exact = np.where(mask[qi, xi], exact, np.inf)
     pairs = pd.DataFrame({"_q": owner[qi] + key_lo, "_i": item_codes[xi], "_d": np.sqrt(exact), "_x": xi})
-    pairs = pairs[np.isfinite(pairs["_d"].to_numpy())]
+    pairs = pairs[~np.isnan(pairs["_d"].to_numpy())]
     if spec.radius is not None:
         pairs = pairs[pairs["_d"].to_numpy() <= spec.radius]
     # one row per (query key, item): the closest vector pair; ranked by the distance
