@@ -84,7 +84,7 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
         F.lit(VERSION + _CRLF),
         F.when(revisit, F.lit(f"WARC-Type: revisit{_CRLF}WARC-Profile: {_PROFILE}{_CRLF}")).otherwise(F.lit(f"WARC-Type: response{_CRLF}")),
         _header("WARC-Record-ID", _page_urn(F.col("page_id"))),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _header("WARC-Refers-To", F.when(revisit, _page_urn(F.col("first")))),
@@ -100,6 +100,15 @@ class Files(InputPartition):
     names: list[str]
 
 
+def _store(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path and the path in it; ``s3a`` and ``s3n`` are Hadoop's names for ``s3``.
+
+    Keys and region of an object store come from the environment or the path's query string.
+    """
+    scheme, separator, rest = path.partition("://")
+    return pafs.FileSystem.from_uri(f"s3://{rest}" if separator and scheme in ("s3a", "s3n") else path)
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, path: str, payloads: bool):
         self.path, self.payloads, self.wanted = path, payloads, []
@@ -125,7 +134,7 @@ class WarcReader(DataSourceReader):
         return True
 
     def partitions(self) -> list[Files]:
-        store, root = pafs.FileSystem.from_uri(self.path)
+        store, root = _store(self.path)
         found = [x for x in store.get_file_info(pafs.FileSelector(root)) if x.is_file and x.size and x.base_name[0] not in "._"]
         groups, size = [[]], 0
         for x in sorted(found, key=lambda x: x.path):
@@ -137,7 +146,7 @@ class WarcReader(DataSourceReader):
         return [Files(g) for g in groups]
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
-        store, _ = pafs.FileSystem.from_uri(self.path)
+        store, _ = _store(self.path)
         rows, held = [], 0
         for name in partition.names:
             with store.open_input_file(name) as raw:
