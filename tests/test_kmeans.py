@@ -1,8 +1,10 @@
 """K-means against a brute-force NumPy Lloyd's algorithm and small invented cases."""
 
 import numpy as np
+import pytest
 
 import support
+from vecmatch.operators import centroids
 from vecmatch.operators import kmeans as km
 from vecmatch.plans import clustering, common
 
@@ -169,3 +171,41 @@ def test_self_recall_estimate_sample_rule(spark, sf001):
     again = probing.gallery_self_recall_estimate(spark, sf001).first()
     assert first.method == "cluster" and first.sample_size == min(n, max(738, -(-n // 100)))
     assert 0.0 <= first.recall_estimate <= 1.0 and first.recall_estimate == again.recall_estimate
+
+
+def _nearest(X, C):
+    """Brute force: lowest number of the nearest centroids, and the squared distance."""
+    sq = ((X[:, None] - C[None]) ** 2).sum(axis=2)
+    return sq.argmin(axis=1), sq.min(axis=1)
+
+
+@pytest.mark.parametrize("grid", [True, False])
+def test_tiles_find_the_nearest_centroid_with_few_comparisons(monkeypatch, grid):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(0, 50, (40, 8))
+    around = lambda n: centres[rng.integers(40, size=n)] + rng.normal(0, 1, (n, 8))
+    # A coarse grid gives many ties and equal centroids.
+    X, C = (np.round(around(n) / 20) if grid else around(n) for n in (3000, 2000))
+    compared = []
+    plain = centroids._nearest_in
+    monkeypatch.setattr(centroids, "_nearest_in", lambda x, c: compared.append(len(x) * len(c)) or plain(x, c))
+    label, sq = centroids.CentroidTiles(C, tile=32).nearest(X)
+    expected, expected_sq = _nearest(X, C)
+    assert (label == expected).all() and np.allclose(sq, expected_sq, rtol=1e-12)
+    assert sum(compared) < len(X) * len(C) / (2 if grid else 8)
+
+
+def test_many_clusters_are_compared_in_parts(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    X = np.round(rng.normal(0, 3, (900, 4)))
+    start, before = X[:150], X[150:300]
+    table = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(X)], "vec_id long, embedding array<double>").repartition(3)
+    monkeypatch.setattr(centroids, "TILE", 8)
+    monkeypatch.setattr(km, "MAX_CENTROID_BYTES", 50 * 4 * 8)
+    monkeypatch.setattr(km, "MAX_DIRECT_PARTIALS", 10)
+    label, sq = _nearest(X, start)
+    rows = km.assign(table, start, ["vec_id"]).collect()
+    assert {r.vec_id: (r.cluster_id, r.centroid_distance) for r in rows} == {k: (label[k] + 1, np.sqrt(sq[k])) for k in range(900)}
+    stats = km.lloyd_pass(table, start, before)
+    assert (stats.sizes == np.bincount(label, minlength=150)).all() and stats.moved == (label != _nearest(X, before)[0]).sum()
+    assert stats.cost == sq.sum() and all((stats.sums[k] == X[label == k].sum(axis=0)).all() for k in range(150))

@@ -3,9 +3,9 @@
 One round is one pass over the gallery.  Inside each task NumPy assigns every
 vector to its nearest centroid under the previous *and* the current centroids
 (so "did it move?" needs no stored assignment), and folds the vectors into K
-partial sums.  Each task emits only K rows; a JVM ``groupBy`` adds the partials
-per (cluster, element).  Only the K x d centroids reach the
-driver, once per round, and each round starts a fresh plan over the gallery,
+partial sums; a JVM ``groupBy`` adds the partials per (cluster, element).  Tasks
+compare tiles of centroids, most of which distance bounds rule out, and need no more
+memory for more clusters.  Only the K x d centroids reach the driver, once per round, and each round starts a fresh plan over the gallery,
 which is checkpointed once so that lineage stays flat and lost executors only
 re-read the checkpoint.
 
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vecmatch.operators.centroids import CentroidTiles
 from vecmatch.operators.knn import arrow_matrix
 from vecmatch.session import checkpoint_dir, materialize, ship_package
 from vecmatch.sources.storage import committed_children
@@ -34,41 +35,46 @@ CENTROID_SCHEMA = "cluster_id int, size bigint, centroid array<double>"
 # Most partial values (tasks x clusters x (d + 3)) fetched as they are; beyond it a
 # groupBy adds the partials on the executors.
 MAX_DIRECT_PARTIALS = 1 << 20
-# Largest centroid matrix, in bytes, that is broadcast to the tasks.
-MAX_CENTROID_BYTES = 256 << 20
+# Most bytes of centroids that are broadcast to the tasks at once.
+MAX_CENTROID_BYTES = 64 << 20
 
 
-def _broadcast_centroids(spark: SparkSession, *matrices):
-    size = sum(m.nbytes for m in matrices if m is not None)
-    if size > MAX_CENTROID_BYTES:
-        raise ValueError(f"{size} bytes of centroids exceed the broadcast bound {MAX_CENTROID_BYTES}; use fewer clusters")
-    return spark.sparkContext.broadcast(matrices if len(matrices) > 1 else matrices[0])
+def with_nearest(vectors: DataFrame, centroids: np.ndarray, vec: str = "embedding", name: str = "nearest", keep_vector: bool = True) -> DataFrame:
+    """Add each vector's nearest centroid as ``name`` (its row number; ties: the lowest) and its squared distance as ``name``_sq.
 
+    The gallery is not shuffled.  Centroids beyond ``MAX_CENTROID_BYTES`` are compared in parts;
+    what a part finds is stored before the next one, so a task never holds more than one part.
+    """
+    spark = vectors.sparkSession
+    ship_package(spark)
+    rows = max(1, MAX_CENTROID_BYTES // max(1, centroids[0].nbytes))
+    earlier = None
+    for first in range(0, len(centroids), rows):
+        if earlier is not None:
+            vectors = materialize(vectors, "nearest-so-far")
+            earlier.unpersist()
+        earlier = spark.sparkContext.broadcast(CentroidTiles(centroids[first : first + rows], first))
+        vectors = _compare_part(vectors, earlier, vec, name, keep_vector or first + rows < len(centroids))
+    return vectors
+
+
+def _compare_part(vectors: DataFrame, tiles, vec: str, name: str, keep_vector: bool) -> DataFrame:
+    found = (name, f"{name}_sq")
+    kept = [f for f in vectors.schema if f.name not in found and (keep_vector or f.name != vec)]
+    schema = T.StructType([*kept, T.StructField(found[0], T.LongType()), T.StructField(found[1], T.DoubleType())])
 
-def nearest_centroid(X: np.ndarray, C: np.ndarray, csq: np.ndarray | None = None):
-    """Index of the nearest row of C for each row of X (ties: lowest index) and its squared distance.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            label, sq = tiles.value.nearest(arrow_matrix(b.column(vec)))
+            if name in b.schema.names:  # earlier parts hold the lower numbers, so they win ties
+                label_before, sq_before = (b.column(c).to_numpy() for c in found)
+                label, sq = np.where(sq < sq_before, label, label_before), np.minimum(sq, sq_before)
+            columns = [b.column(f.name) for f in kept]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(label), pa.array(sq)], schema.fieldNames())
 
-    A matrix product finds the near candidates; they are re-scored exactly as
-    sum((x - c)^2), so ties between equal centroids resolve exactly.
-    """
-    n = len(X)
-    if n == 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0)
-    xsq = np.einsum("ij,ij->i", X, X)
-    csq = np.einsum("ij,ij->i", C, C) if csq is None else csq
-    approx = xsq[:, None] + csq[None, :] - 2.0 * (X @ C.T)
-    tol = 1e-9 * (float(xsq.max()) + float(csq.max()) + 1.0)
-    rows, cols = np.nonzero(approx <= approx.min(axis=1)[:, None] + tol)
-    exact = np.full(approx.shape, np.inf)
-    diff_sq = np.empty(len(rows))
-    step = max(1, (1 << 22) // max(1, X.shape[1]))
-    for lo in range(0, len(rows), step):
-        hi = min(len(rows), lo + step)
-        diff = X[rows[lo:hi]] - C[cols[lo:hi]]
-        diff_sq[lo:hi] = np.einsum("ij,ij->i", diff, diff)
-    exact[rows, cols] = diff_sq
-    label = np.argmin(exact, axis=1)
-    return label, exact[np.arange(n), label]
+    return vectors.mapInArrow(run, schema)
 
 
 def _round_schema(d: int) -> T.StructType:
@@ -83,6 +89,33 @@ def _round_schema(d: int) -> T.StructType:
     )
 
 
+class _Partials:
+    """Sums over the members of some clusters."""
+
+    def __init__(self, clusters: np.ndarray, width: int):
+        self.clusters = clusters
+        self.sums = np.zeros((len(clusters), width))
+        self.counts, self.moved, self.cost = (np.zeros(len(clusters), t) for t in (np.int64, np.int64, np.float64))
+
+    def add(self, X: np.ndarray, label: np.ndarray, sq: np.ndarray, moved: np.ndarray) -> None:
+        slot, k = np.searchsorted(self.clusters, label), len(self.clusters)
+        np.add.at(self.sums, slot, X)
+        self.counts += np.bincount(slot, minlength=k)
+        self.cost += np.bincount(slot, weights=sq, minlength=k)
+        self.moved += np.bincount(slot[moved], minlength=k)
+
+    def batch(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {
+                "cluster_id": pa.array((self.clusters + 1).astype(np.int32)),
+                "n": pa.array(self.counts),
+                "s": pa.array(list(self.sums), type=pa.list_(pa.float64())),
+                "cost": pa.array(self.cost),
+                "moved": pa.array(self.moved),
+            }
+        )
+
+
 @dataclass
 class RoundStats:
     sizes: np.ndarray  # members per cluster under the current centroids
@@ -92,44 +125,45 @@ class RoundStats:
 
 
 def lloyd_pass(vectors: DataFrame, current: np.ndarray, previous: np.ndarray | None = None, vec: str = "embedding") -> RoundStats:
-    """Assign every vector to ``current`` and sum the clusters; count moves from ``previous``."""
+    """Assign every vector to ``current`` and sum the clusters; count moves from ``previous``.
+
+    A task sums all clusters together while that takes few values; with more clusters it
+    sums each batch's own ones, so its memory does not grow with their number.
+    """
     spark = vectors.sparkSession
     ship_package(spark)
     K, d = current.shape
-    bc = _broadcast_centroids(spark, current, previous)
-    schema = _round_schema(d)
+    rounds = {"_now": current} if previous is None else {"_now": current, "_before": previous}
+    together = sum(c.nbytes for c in rounds.values()) <= MAX_CENTROID_BYTES
+    data, bc = vectors.select(vec), None
+    if together:
+        bc = spark.sparkContext.broadcast({name: CentroidTiles(c) for name, c in rounds.items()})
+    else:
+        for name, c in rounds.items():
+            data = with_nearest(data, c, vec, name)
+        data = materialize(data, "nearest")
+    few, names = K * (d + 3) <= MAX_DIRECT_PARTIALS, tuple(rounds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cur, prev = bc.value
-        k, dim = cur.shape
-        sums = np.zeros((k, dim))
-        counts = np.zeros(k, dtype=np.int64)
-        cost = np.zeros(k)
-        moved = np.zeros(k, dtype=np.int64)
-        csq = np.einsum("ij,ij->i", cur, cur)
-        psq = None if prev is None else np.einsum("ij,ij->i", prev, prev)
+        every = _Partials(np.arange(K), d) if few else None
         for b in batches:
             if b.num_rows == 0:
                 continue
-            X = arrow_matrix(b.column(0))
-            a, sq = nearest_centroid(X, cur, csq)
-            np.add.at(sums, a, X)
-            counts += np.bincount(a, minlength=k)
-            cost += np.bincount(a, weights=sq, minlength=k)
-            if prev is not None:
-                ap, _ = nearest_centroid(X, prev, psq)
-                moved += np.bincount(a, weights=(a != ap).astype(np.float64), minlength=k).astype(np.int64)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "cluster_id": pa.array(np.arange(1, k + 1, dtype=np.int32)),
-                "n": pa.array(counts),
-                "s": pa.array(list(sums), type=pa.list_(pa.float64())),
-                "cost": pa.array(cost),
-                "moved": pa.array(moved),
-            }
-        )
-
-    partial = vectors.select(vec).mapInArrow(run, schema)
+            X = arrow_matrix(b.column(vec))
+            if together:
+                found = {name: tiles.nearest(X) for name, tiles in bc.value.items()}
+            else:
+                found = {name: (b.column(name).to_numpy(), b.column(f"{name}_sq").to_numpy()) for name in names}
+            label, sq = found["_now"]
+            moved = label != found["_before"][0] if "_before" in found else np.zeros(len(X), bool)
+            partials = every or _Partials(np.unique(label), d)
+            partials.add(X, label, sq, moved)
+            if not few:
+                yield partials.batch()
+        if few:
+            yield every.batch()
+
+    partial = data.mapInArrow(run, _round_schema(d))
     table = np.zeros((K, d + 3))
     if vectors.rdd.getNumPartitions() * K * (d + 3) <= MAX_DIRECT_PARTIALS:
         # few partials (tasks x clusters): fetch them as they are and add them here
@@ -144,13 +178,14 @@ def lloyd_pass(vectors: DataFrame, current: np.ndarray, previous: np.ndarray | N
             .groupBy("cluster_id", "slot")
             .agg(F.sum("v").alias("v"))
         )
-        for r in total.collect():
-            table[r["cluster_id"] - 1, r["slot"]] = r["v"]
+        sums = total.toArrow()
+        table[sums["cluster_id"].to_numpy() - 1, sums["slot"].to_numpy()] = sums["v"].to_numpy()
     sums = table[:, :d]
     sizes = np.rint(table[:, d]).astype(np.int64)
     cost = float(table[:, d + 1].sum())
     moved = int(np.rint(table[:, d + 2].sum()))
-    bc.unpersist()
+    if bc is not None:
+        bc.unpersist()
     return RoundStats(sizes, sums, cost, int(moved))
 
 
@@ -326,35 +361,7 @@ def first_update(vectors: DataFrame, start: np.ndarray, vec: str = "embedding")
 
 
 def assign(vectors: DataFrame, centroids: np.ndarray, keys: Sequence[str], vec: str = "embedding", keep_vector: bool = False) -> DataFrame:
-    """Each vector's nearest centroid: keys..., cluster_id, centroid_distance (and the vector if kept).
-
-    Runs as one narrow ``mapInArrow`` pass with the centroids broadcast; the gallery
-    is not shuffled.
-    """
-    spark = vectors.sparkSession
-    ship_package(spark)
-    bc = _broadcast_centroids(spark, centroids)
-    fields = [vectors.schema[k] for k in keys]
-    fields += [T.StructField("cluster_id", T.IntegerType()), T.StructField("centroid_distance", T.DoubleType())]
-    if keep_vector:
-        fields.append(vectors.schema[vec])
-    schema = T.StructType(fields)
-    key_list = list(keys)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        C = bc.value
-        csq = np.einsum("ij,ij->i", C, C)
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            idx = b.schema.get_field_index(vec)
-            X = arrow_matrix(b.column(idx))
-            a, sq = nearest_centroid(X, C, csq)
-            cols = {k: b.column(b.schema.get_field_index(k)) for k in key_list}
-            cols["cluster_id"] = pa.array((a + 1).astype(np.int32))
-            cols["centroid_distance"] = pa.array(np.sqrt(sq))
-            if keep_vector:
-                cols[vec] = b.column(idx)
-            yield pa.RecordBatch.from_pydict(cols)
-
-    return vectors.select(*key_list, vec).mapInArrow(run, schema)
+    """Each vector's nearest centroid: keys..., cluster_id, centroid_distance (and the vector if kept)."""
+    found = with_nearest(vectors.select(*keys, vec), centroids, vec, "_nearest", keep_vector)
+    cluster = (F.col("_nearest") + 1).cast("int").alias("cluster_id")
+    return found.select(*keys, cluster, F.sqrt("_nearest_sq").alias("centroid_distance"), *([vec] if keep_vector else []))
