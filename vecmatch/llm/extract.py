@@ -28,7 +28,7 @@ _PIECE = re.compile(
     r"""|(?P<broken></?[a-zA-Z][^>]*(?:>|\Z))""",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_NAMED = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Tags that stay inside a text block; every other tag ends it.
 INLINE = frozenset(
@@ -43,6 +43,16 @@ FURNITURE_NAMES = frozenset(
     newsletter subscribe signup login register share sharing social follow comment comments commentlist disqus respond reply replies related
     recommended recommendations pagination pager toolbar search copyright disclaimer skip""".split()
 )
+#: Those of them that may also name what an article is about: they count only beside words of layout.
+TOPIC_NAMES = frozenset(
+    """share sharing social follow search related recommended notice alert register promotion banner menu copyright respond reply consent skip
+    sponsor sponsored subscribe advertising""".split()
+)
+LAYOUT_WORDS = frozenset(
+    """area articles article bar block body bottom box button buttons col column container content form group header heading icon icons inner item
+    items left line link links list main message module news outer page panel post posts right row section site stories story text this title
+    tool tools top us wrap wrapper""".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -110,8 +120,14 @@ def block_tree():
 
 @lru_cache(maxsize=4096)
 def _names_furniture(attributes: str) -> bool:
-    values = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes))
-    return any(part.lower() in FURNITURE_NAMES for part in _NAME_PART.findall(values))
+    for attribute, *quoted in _NAMED.findall(attributes):
+        value = "".join(quoted)
+        for name in value.split() if attribute.lower() == "class" else [value]:
+            parts = {part.lower() for part in _NAME_PART.findall(name)}
+            found = parts & FURNITURE_NAMES
+            if found - TOPIC_NAMES or found and parts <= FURNITURE_NAMES | LAYOUT_WORDS:
+                return True
+    return False
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -185,9 +201,7 @@ def text_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def main_text(page: str) -> str:
-    """The article's blocks in page order, one per line."""
-    blocks = text_blocks(page)
+def _article_blocks(blocks: list[Block]) -> list[str]:
     kept = []
     for k, b in enumerate(blocks):
         before = blocks[k - 1] if k else None
@@ -200,6 +214,19 @@ def main_text(page: str) -> str:
             node = low if features[feature] <= limit else high
         if node:
             kept.append(b.text)
+    return kept
+
+
+def main_text(page: str) -> str:
+    """The article's blocks in page order, one per line.
+
+    A page without an article element may be too short for any block to stand out; its
+    blocks are then judged as those of an article.
+    """
+    blocks = text_blocks(page)
+    kept = _article_blocks(blocks)
+    if not kept and not any(b.article for b in blocks):
+        kept = _article_blocks([b._replace(article=True) for b in blocks])
     return "\n".join(kept)
 
 
@@ -210,7 +237,7 @@ def _extractor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
-    """``keep`` plus the main ``text`` of every whole ``html``; null, empty and article-less pages give an empty text."""
+    """``keep`` plus the main ``text`` of every whole ``html``; null and empty pages, and those of furniture alone, give an empty text."""
     ship_package(pages.sparkSession)
     rows = pages.select(*keep, "html")
     return rows.mapInArrow(_extractor, output_schema(rows, "html", "text string"))

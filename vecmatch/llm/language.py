@@ -22,10 +22,10 @@ from vecmatch.session import ship_package
 
 WINDOW = 128
 UNKNOWN = "und"
-#: Training reads at most about this many texts and windows of each language, and this many languages.
+#: Training reads at most about this many texts of each language and of all together, and windows of each text.
 TEXTS_PER_LANGUAGE = 1500
+TRAINING_TEXTS = 300_000
 WINDOWS_PER_TEXT = 2
-LANGUAGES = 200
 _CHUNK = 512
 
 
@@ -69,24 +69,23 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_languages(labelled: DataFrame, epochs: int = 6) -> LanguageModel:
     """Train on the rows of ``labelled`` (``text``, ``lang``) that have both values.
 
-    A hash of the text picks about ``TEXTS_PER_LANGUAGE`` texts per language, so repeated
+    Every label is a language of the model.  A hash of the text picks about
+    ``TEXTS_PER_LANGUAGE`` texts of each, fewer if there are very many languages, so repeated
     rows are picked together or not at all; only windows of these reach the driver.
     Without labelled rows the model knows no language.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.filter("text is not null and lang is not null and lang <> ''").select("text", "lang")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = rows.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in counts)
     if len(languages) < 2:
         return LanguageModel(languages, None)
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, TEXTS_PER_LANGUAGE / r["count"]))])
+    texts = min(TEXTS_PER_LANGUAGE, TRAINING_TEXTS / len(languages))
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, texts / r["count"]))])
     drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
-    bound = 2 * TEXTS_PER_LANGUAGE * WINDOWS_PER_TEXT * len(languages)
-    got = drawn.mapInArrow(_samples, "lang string, codes binary").distinct().limit(bound).toArrow()
+    got = drawn.mapInArrow(_samples, "lang string, codes binary").distinct().toArrow().sort_by([("codes", "ascending"), ("lang", "ascending")])
     codes = np.frombuffer(b"".join(got["codes"].to_pylist()), np.uint8).reshape(-1, WINDOW)
     labels = np.searchsorted(np.array(languages), np.array(got["lang"].to_pylist()))
-    order = np.lexsort((labels, *codes.T[:16]))
-    codes, labels = codes[order], labels[order]
     held = np.arange(len(codes)) % 10 == 0
     net = train(codes[~held], labels[~held], len(languages), 256, epochs=epochs)
     calibrate(net, codes[held], labels[held])
