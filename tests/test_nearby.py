@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vecmatch.operators import cells, components, identity, nearby, sampling
+from vecmatch.operators import cells, components, identity, nearby, neighbours, sampling
 
 DIM = 16
 
@@ -97,3 +97,39 @@ def test_components_of_paths_stars_and_cycles(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 160)] + [(200, 201), (201, 202), (202, 200), (300, 300)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{k: 1 for k in range(1, 41)}, **{k: 100 for k in range(100, 160)}, 200: 200, 201: 200, 202: 200}
+
+
+@pytest.mark.parametrize("k, apart", [(1, "path"), (5, "vec_id")])
+def test_nearest_others_equal_brute_force(faces, k, apart):
+    table, rows, distance = faces
+    found = {}
+    for r in neighbours.nearest_others(table, k, apart, max_broadcast_bytes=0).collect():
+        found.setdefault(r.vec_id, {})[r.rank] = (round(r.distance, 9), r.neighbor_id)
+    group = [r[1] if apart == "path" else r[0] for r in rows]
+    for i, row in enumerate(rows):
+        best = sorted((round(distance[i, j], 9), rows[j][0]) for j in range(len(rows)) if group[j] != group[i])[:k]
+        assert [found[row[0]][n + 1] for n in range(k)] == best
+
+
+def test_nearest_others_of_odd_tables(spark, faces):
+    table, _, _ = faces
+    assert neighbours.nearest_others(table.limit(0), 3, max_broadcast_bytes=0).collect() == []
+    huge = spark.createDataFrame([(1, [1e200, 0.0]), (2, [0.0, 0.0]), (3, [1e200, 0.0])], "vec_id long, embedding array<double>")
+    for bound in (0, 1 << 20):
+        found = {(r.vec_id, r.rank): (r.neighbor_id, r.distance) for r in neighbours.nearest_others(huge, 2, max_broadcast_bytes=bound).collect()}
+        assert found[1, 1] == (3, 0.0) and found[1, 2] == (2, float("inf")) and found[2, 1] == (1, float("inf"))
+
+
+def test_nearest_others_skip_far_cells(spark):
+    """Made-up persons that lie far apart: hardly any face visits a cell other than its own."""
+    rng = np.random.default_rng(7)
+    vectors = np.repeat(10 * rng.normal(size=(12, DIM)), 50, axis=0) + 0.1 * rng.normal(size=(600, DIM))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    plan = cells.survey(table, 0.0)
+    placed = cells.place_in_cells(table, plan, 0.0)
+    met = table.select("vec_id", F.lit(1.0).alias("distance"))
+    visits = neighbours.later_visits(placed, plan, met, 1).select(F.explode("visits").alias("cell"))
+    members = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("members"))
+    own = members.agg(F.sum(F.col("members") * F.col("members"))).first()[0]
+    scored = own + (visits.join(members, "cell").agg(F.sum("members")).first()[0] or 0)
+    assert scored < 600 * 600 / 3

@@ -93,6 +93,23 @@ def test_ranking_text_round_trip(spark):
     assert got == want
 
 
+def test_a_long_ranking_is_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rankings, "FILE_LINES", 10)
+    pairs = spark.range(1, 101).selectExpr("'a' as query_id", "cast(id as int) as rank", "concat('p', id) as path", "id / 7 as distance")
+    ranking = pairs.unionByName(pairs.filter("rank <= 3").withColumn("query_id", F.lit("b")))
+    folder = work_dir(spark, "test-long-ranking")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would merge partitions as small as these
+    spark.conf.set(merging, "false")
+    try:
+        rankings.write_ranking(ranking, folder, "text")
+    finally:
+        spark.conf.unset(merging)
+    files = [r.query_id for r in spark.read.text(folder).select("query_id", F.input_file_name()).distinct().collect()]
+    assert files.count("a") > 1 and files.count("b") == 1
+    back = rankings.read_ranking(spark, folder, "text").select(ranking.columns)
+    assert sorted(back.collect()) == sorted(ranking.collect())
+
+
 def test_rss_block_strategy_equals_broadcast(spark, sf001):
     from vecmatch.plans import photos as photo_plans
 

@@ -8,7 +8,7 @@ from vecmatch.operators.ingest import added_faces
 from vecmatch.operators.knn import knn_join
 from vecmatch.plans import backlog, clustering, common, maintenance, streaming
 from vecmatch.session import work_dir
-from vecmatch.sources.storage import committed_children
+from vecmatch.sources.storage import children, committed_children
 from vecmatch.sources.tables import read_table
 from vecmatch.streaming import jobs
 
@@ -33,6 +33,21 @@ def test_upsert_stream_equals_batch(spark, odd):
     assert _rows(streaming.streaming_gallery_upsert(spark, odd), cols) == _rows(maintenance.gallery_current_encodings(spark, odd), cols)
 
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
+    """Made-up encodings in three files: forty faces, then a newer and a late one of one face."""
+    folder, out = work_dir(spark, "upsert-tables"), work_dir(spark, "test-upsert")
+    schema = "vec_id long, path string, face_idx int, embedding array<double>, model string, day int"
+    for rows in ([(i, f"p{i}", 0, 5) for i in range(40)], [(100, "p7", 0, 9)], [(101, "p7", 0, 8), (102, None, 0, 9)]):
+        frame = spark.createDataFrame([(i, p, f, [0.5] * 4, "m", d) for i, p, f, d in rows], schema)
+        frame = frame.withColumn("encoded_at", F.timestamp_seconds(F.col("day") * 86_400)).drop("day")
+        frame.coalesce(1).write.mode("append").parquet(f"{folder}/face_vectors.parquet")
+        read = jobs.table_stream(spark, folder, "face_vectors", spark.read.parquet(f"{folder}/face_vectors.parquet").schema)
+        current = jobs.upsert_arrivals(read, out, dim=4, buckets=8)
+    assert {r.path: r.vec_id for r in current.collect()} == {f"p{i}": i for i in range(40)} | {"p7": 100}
+    written = [len(children(spark, f"{out}/current/{jobs.part_name(n)}", "bucket=")) for n in range(3)]
+    assert written[0] > 4 and written[1:] == [1, 1]
+
+
 def test_cluster_assignment_stream_has_each_vector_once(spark, odd):
     rows = streaming.streaming_cluster_assignment(spark, odd).toPandas()
     assert rows["vec_id"].is_unique

@@ -1,12 +1,7 @@
 """Principal components of a gallery and search in the reduced space.
 
-Fitting takes two passes over the gallery:
-
-1. the mean - one ``avg`` per element, a plain JVM aggregate with partial
-   aggregation;
-2. the population covariance - each task centres its vectors on the broadcast
-   mean and adds up (x - mean)(x - mean)^T with NumPy, emitting d rows of d
-   partial sums; a ``groupBy`` on the row index adds the partials.
+Fitting takes one pass over the gallery: each task finds the count, mean and scatter of
+its vectors with NumPy, and these are merged, first in groups and then on the driver.
 
 Only the d x d covariance reaches the driver, where NumPy's symmetric eigen
 solver gives the components.  Each component is signed so that its element of
@@ -17,10 +12,12 @@ y = W (x - mean) is a narrow ``mapInArrow`` pass; there is no scaling or whiteni
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,43 +42,57 @@ def mean_table(spark: SparkSession, mean: np.ndarray, n: int) -> DataFrame:
     return spark.createDataFrame([(i, float(v), int(n)) for i, v in enumerate(mean)], "dim int, mean double, n bigint")
 
 
-def scatter_matrix(vectors: DataFrame, mean: np.ndarray, vec: str = "embedding") -> np.ndarray:
-    """Sum over the vectors of (x - mean)(x - mean)^T, reduced across tasks by a groupBy."""
-    spark = vectors.sparkSession
-    ship_package(spark)
-    d = len(mean)
-    bc = spark.sparkContext.broadcast(mean)
-    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("row", T.ArrayType(T.DoubleType()))])
+_MOMENTS = "part int, n long, mean array<double>, scatter array<double>"
+#: Partial moments are merged by so many groups, whose results the driver merges.
+_MERGERS = 256
+
+
+def _moments(X: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    mean = X.mean(axis=0)
+    return len(X), mean, (X - mean).T @ (X - mean)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mu = bc.value
-        acc = np.zeros((len(mu), len(mu)))
-        seen = False
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            Xc = arrow_matrix(b.column(0)) - mu
-            acc += Xc.T @ Xc
-            seen = True
-        if seen:
-            yield pa.RecordBatch.from_pydict(
-                {"i": pa.array(np.arange(len(mu), dtype=np.int32)), "row": pa.array(list(acc), type=pa.list_(pa.float64()))}
-            )
-
-    partial = vectors.select(vec).mapInArrow(run, schema)
-    total = partial.groupBy("i").agg(F.array(*[F.sum(F.col("row")[j]) for j in range(d)]).alias("row"))
-    S = np.zeros((d, d))
-    for r in total.collect():
-        S[r["i"]] = r["row"]
-    bc.unpersist()
-    return S
+
+def _merged(a: tuple, b: tuple) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count, mean and scatter about the mean of two sets of vectors together."""
+    n, gap = a[0] + b[0], b[1] - a[1]
+    return n, a[1] + gap * (b[0] / n), a[2] + b[2] + np.outer(gap, gap) * (a[0] * b[0] / n)
+
+
+def _merge_rows(rows: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
+    means, scatters = arrow_matrix(rows["mean"]), arrow_matrix(rows["scatter"])
+    d = means.shape[1]
+    return reduce(_merged, ((n, m, s.reshape(d, d)) for n, m, s in zip(rows["n"].to_pylist(), means, scatters)))
+
+
+def _moments_table(part: int, found: tuple) -> pa.Table:
+    n, mean, scatter = found
+    return pa.table({"part": pa.array([part], pa.int32()), "n": [n], "mean": [mean.tolist()], "scatter": [scatter.ravel().tolist()]})
 
 
 def covariance(vectors: DataFrame, dim: int, vec: str = "embedding") -> tuple[np.ndarray, np.ndarray, int]:
-    """Population covariance (divisor N), with the mean and N."""
-    mean, n = mean_vector(vectors, dim, vec)
-    S = scatter_matrix(vectors, mean, vec)
-    C = S / n
+    """Population covariance (divisor N), with the mean and N, from one pass over the vectors."""
+    ship_package(vectors.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for b in batches:
+            if b.num_rows:
+                own = _moments(arrow_matrix(b.column(0)))
+                found = own if found is None else _merged(found, own)
+        if found is not None:
+            yield from _moments_table(TaskContext.get().partitionId() % _MERGERS, found).to_batches()
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return _moments_table(rows["part"][0].as_py(), _merge_rows(rows))
+
+    partial = vectors.select(vec).mapInArrow(run, _MOMENTS)
+    rows = partial.groupBy("part").applyInArrow(merge, _MOMENTS).toArrow()
+    if not len(rows):
+        raise ValueError("no vectors to average")
+    n, mean, scatter = _merge_rows(rows.sort_by("part"))
+    if len(mean) != dim:
+        raise ValueError(f"vectors have {len(mean)} values, not {dim}")
+    C = scatter / n
     return (C + C.T) / 2.0, mean, n
 
 

@@ -87,12 +87,15 @@ def _exact_photo_rankings(spark: SparkSession, data_dir: str, k: int, save: bool
         .select(F.col("path").alias("query_path"), F.col("face_idx").alias("query_face"), "embedding")
     )
     keys = ("query_path", "query_face")
-    top = photo_ops.photo_match_min(queries, gallery, k, query_keys=keys)
     folder = None
     if save:
         whole = rank_all(photo_ops.photo_match_min(queries, gallery, None, query_keys=keys), keys, ("path",))
+        whole = materialize(whole, "whole-photo-rankings")
         folder = work_dir(spark, "photo-rankings")
         rankings.write_text(rankings.with_lines(whole), folder, keys)
+        top = whole.filter(F.col("rank") <= k)
+    else:
+        top = materialize(photo_ops.photo_match_min(queries, gallery, k, query_keys=keys), "photo-top-tens")
     return top.select("query_path", "query_face", "rank", "path", "distance"), folder
 
 
@@ -130,7 +133,7 @@ def photo_method_comparison(spark: SparkSession, data_dir: str, k: int = K) -> D
 def ranking_text_export(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Write the ten-photo rankings as text, one file per query face; return the written lines."""
     top, _ = _exact_photo_rankings(spark, data_dir, k, save=False)
-    lines = rankings.with_lines(materialize(top))
+    lines = rankings.with_lines(top)
     rankings.write_text(lines, work_dir(spark, "ranking-text"), ("query_path", "query_face"))
     return lines.select("query_path", "query_face", "rank", "line")
 

@@ -48,6 +48,12 @@ def committed_children(spark: SparkSession, folder: str, prefix: str) -> list[st
     return sorted(names, key=lambda n: (number_of(n), n))
 
 
+def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names in ``folder`` that start with ``prefix``."""
+    _, root, fs = _fs(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith(prefix)]
+
+
 def exists(spark: SparkSession, folder: str) -> bool:
     _, path, fs = _fs(spark, folder)
     return bool(fs.exists(path))

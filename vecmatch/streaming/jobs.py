@@ -24,7 +24,7 @@ from vecmatch.operators import ingest
 from vecmatch.operators import kmeans as km
 from vecmatch.operators.search import exact_search
 from vecmatch.operators.upkeep import CURRENT_COLUMNS, newest_per_face
-from vecmatch.sources.storage import committed_children, is_folder, number_of
+from vecmatch.sources.storage import children, committed_children, is_folder, number_of
 from vecmatch.sources.tables import table_path
 from vecmatch.session import materialize
 
@@ -107,29 +107,42 @@ def assign_arrivals(stream: DataFrame, centroids, index_members: str, out: str,
 CURRENT_SCHEMA = "path string, face_idx int, vec_id bigint, model string, encoded_at timestamp"
 
 
-def upsert_arrivals(stream: DataFrame, out: str, dim: int = DEFAULT_DIM) -> DataFrame:
+def _newest_buckets(spark: SparkSession, table: str, below: int | None = None) -> dict[int, str]:
+    """The folder that holds the latest version of each bucket, optionally as of an earlier batch."""
+    found: dict[int, str] = {}
+    for part in reversed(committed_children(spark, table, "part=")):
+        if below is None or number_of(part) < below:
+            for name in children(spark, os.path.join(table, part), "bucket="):
+                found.setdefault(number_of(name), os.path.join(table, part, name))
+    return found
+
+
+def upsert_arrivals(stream: DataFrame, out: str, dim: int = DEFAULT_DIM, buckets: int = 64) -> DataFrame:
     """Keep the newest valid encoding per photo face as encodings arrive, whatever their order.
 
-    Each micro-batch is merged with the table as of the previous batch into a new
-    snapshot ``part=<batch id>``; a replayed batch rebuilds the same snapshot.
+    Faces are dealt to ``buckets`` by a hash of their photo and position.  A micro-batch reads
+    and rewrites only the buckets that it has rows for, below ``part=<batch id>``; the
+    table is the latest version of every bucket.  A replayed batch builds on the versions
+    before its own and so writes the same again.
     """
     spark = stream.sparkSession
     table = os.path.join(out, "current")
+    bucket = F.pmod(F.xxhash64("path", "face_idx"), F.lit(buckets)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        candidates = batch.filter(is_valid_vector("embedding", dim))
-        incoming = newest_per_face(candidates)
-        earlier = [p for p in committed_children(spark, table, "part=") if number_of(p) < batch_id]
-        if earlier:
-            previous = spark.read.schema(CURRENT_SCHEMA).parquet(os.path.join(table, earlier[-1]))
-            incoming = newest_per_face(previous.unionByName(incoming.select(*CURRENT_COLUMNS)))
-        incoming.select(*CURRENT_COLUMNS).write.mode("overwrite").parquet(os.path.join(table, part_name(batch_id)))
+        arrived = newest_per_face(batch.filter(is_valid_vector("embedding", dim))).select(*CURRENT_COLUMNS)
+        arrived = materialize(arrived, "arrivals")
+        touched = {r["bucket"] for r in arrived.select(bucket.alias("bucket")).distinct().collect()}
+        stored = [path for k, path in _newest_buckets(spark, table, below=batch_id).items() if k in touched]
+        if stored:
+            previous = spark.read.schema(CURRENT_SCHEMA).parquet(*stored)
+            arrived = materialize(newest_per_face(previous.unionByName(arrived)), "merged-faces")
+        rows = arrived.select(*CURRENT_COLUMNS, bucket.alias("bucket")).repartitionByRange("bucket", "path")
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(table, part_name(batch_id)))
 
     run_to_end(stream, handle, os.path.join(out, "_checkpoint"))
-    parts = committed_children(spark, table, "part=")
-    if not parts:
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    return spark.read.schema(CURRENT_SCHEMA).parquet(os.path.join(table, parts[-1]))
+    latest = _newest_buckets(spark, table)
+    return spark.read.schema(CURRENT_SCHEMA).parquet(*latest.values()) if latest else spark.createDataFrame([], CURRENT_SCHEMA)
 
 
 SEEN_SCHEMA = "vec_id bigint, day date, model string, valid boolean"
