@@ -133,3 +133,22 @@ def test_nearest_others_skip_far_cells(spark):
     own = members.agg(F.sum(F.col("members") * F.col("members"))).first()[0]
     scored = own + (visits.join(members, "cell").agg(F.sum("members")).first()[0] or 0)
     assert scored < 600 * 600 / 3
+
+
+def test_small_cells_share_a_block_and_large_ones_are_dealt_to_several(spark):
+    cell = F.when(F.col("id") < 60, F.col("id") % 4).otherwise(4).cast("int")
+    placed = spark.range(260).select(F.col("id").alias("vec_id"), cell.alias("cell"))
+    assert cells._blocks(placed) == [[0], [0], [0], [1], [2, 3, 4, 5]]
+
+
+def test_near_pairs_equal_brute_force_next_to_a_radius():
+    rng = np.random.default_rng(3)
+    a = rng.normal(size=(60, DIM))
+    step = rng.normal(size=(60, DIM))
+    b = a + step / np.linalg.norm(step, axis=1)[:, None] * np.repeat([0.5 - 1e-9, 0.5, 0.5 + 1e-9, 0.7], 15)[:, None]
+    radii = np.array([0.5, 0.6])
+    apart = np.sqrt(((a[:, None] - b) ** 2).sum(axis=2))
+    rows, columns, levels = cells.near_pairs(a, b, radii)
+    exact = cells.distances(a, b, *np.indices((60, 60)).reshape(2, -1)).reshape(60, 60)
+    assert np.allclose(apart, exact, atol=1e-14)
+    assert sorted(zip(rows, columns, levels)) == [(i, j, int(exact[i, j] > 0.5)) for i, j in zip(*np.nonzero(exact <= 0.6))]
