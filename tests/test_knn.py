@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from vecmatch.functions.vectors import guarded_distance, is_valid_vector, l2_distance
 from vecmatch.operators.knn import knn_join
-from vecmatch.operators.search import rank_all, score_pairs
+from vecmatch.operators import search
+from vecmatch.operators.search import distance_sketch, rank_all, score_pairs
 from vecmatch.sources.tables import gallery_validation, valid_gallery
 
 STRATEGIES = [
@@ -135,3 +136,21 @@ def test_distance_quantiles_rank_error(spark, sf001):
         hi = np.searchsorted(d, r.distance, side="right")
         target = r.p * len(d)
         assert r.distance in d and (lo - 0.001 * len(d) <= target <= hi + 0.001 * len(d))
+
+
+def test_distance_sketch_keeps_ranks_without_a_row_per_pair(spark, monkeypatch):
+    """Many pairs are equally far apart; the queries take several passes."""
+    monkeypatch.setattr(search, "SKETCH_ROWS", 4096)
+    rng = np.random.default_rng(6)
+    vectors, asking = rng.normal(size=(6000, 4)), rng.normal(size=(90, 4))
+    vectors[:3000] = 50.0
+    asking[:45] = -50.0
+    apart = np.sort(np.linalg.norm(vectors[:, None] - asking, axis=2).ravel())
+    g = _gallery(spark, [(i, v.tolist()) for i, v in enumerate(vectors)]).repartition(2)
+    q = _queries(spark, [(str(i), v.tolist()) for i, v in enumerate(asking)])
+    found = np.sort([r.distance for r in distance_sketch(g, q, max_broadcast_bytes=1200).collect()])
+    assert len(found) < len(apart) / 20
+    for p in (0.01, 0.3, 0.5, 0.9):
+        near = found[int(p * len(found))]
+        low, high = np.searchsorted(apart, near - 1e-9), np.searchsorted(apart, near + 1e-9)
+        assert high > low and low - 0.001 * len(apart) <= p * len(apart) <= high + 0.001 * len(apart)
