@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vecmatch.operators import encode
+from vecmatch.operators import photos as photo_ops
 from vecmatch.operators.photos import photo_match_rss
 from vecmatch.sources import photos as photo_src
 from vecmatch.session import work_dir
@@ -211,3 +212,24 @@ def test_text_rankings_keep_ids_that_look_like_numbers(spark):
     folder = work_dir(spark, "test-number-like-ids")
     rankings.write_ranking(spark.createDataFrame(rows, "query_id string, rank int, path string, distance double"), folder, "text")
     assert sorted(tuple(r) for r in rankings.read_ranking(spark, folder, "text").collect()) == sorted(rows)
+
+
+@pytest.mark.parametrize("bound", [1 << 20, 300])
+@pytest.mark.parametrize("k", [3, None])
+def test_rss_ranking_equals_the_rule_for_any_numbers_of_faces(spark, monkeypatch, k, bound):
+    """Made-up photos with one to three faces, scored a few pairs at a time."""
+    monkeypatch.setattr(photo_ops, "_PAIRS", 7)
+    rng = np.random.default_rng(2)
+    make = lambda name, n: {f"{name}{p}": rng.integers(0, 3, (1 + p % 3, 4)).astype(float) for p in range(n)}
+    asking, gallery = make("q", 7), make("g", 20)
+    table = lambda photos: spark.createDataFrame([(p, i, f.tolist()) for p, faces in photos.items() for i, f in enumerate(faces)], "path string, face_idx int, embedding array<double>")
+    found = {}
+    for r in photo_ops.photo_match_rss(table(asking), table(gallery), k, max_broadcast_bytes=bound, block_bytes=700).collect():
+        found.setdefault(r.query_path, []).append((round(r.distance, 9), r.path))
+    for name, own in asking.items():
+        expected = []
+        for path, other in gallery.items():
+            if 1 in (len(own), len(other)) or len(own) == len(other):
+                gap = own - other if len(own) == len(other) else own[:, None] - other
+                expected.append((round(float(np.sqrt((gap**2).sum())), 9), path))
+        assert sorted(found[name]) == sorted(expected)[:k]
