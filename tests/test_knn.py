@@ -1,13 +1,14 @@
 """The blocked k-NN kernel against brute force, on small invented vectors."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from vecmatch.functions.vectors import guarded_distance, is_valid_vector, l2_distance
 from vecmatch.operators.knn import knn_join
-from vecmatch.operators import search
+from vecmatch.operators import knn, search
 from vecmatch.operators.search import distance_sketch, rank_all, score_pairs
 from vecmatch.sources.tables import gallery_validation, valid_gallery
 
@@ -154,3 +155,12 @@ def test_distance_sketch_keeps_ranks_without_a_row_per_pair(spark, monkeypatch):
         near = found[int(p * len(found))]
         low, high = np.searchsorted(apart, near - 1e-9), np.searchsorted(apart, near + 1e-9)
         assert high > low and low - 0.001 * len(apart) <= p * len(apart) <= high + 0.001 * len(apart)
+
+
+def test_pairs_become_rows_a_few_at_a_time():
+    """Two blocks of a million pairs are returned in small frames."""
+    spec = knn.KnnSpec(("query_id",), ("vec_id",), "embedding", "embedding", None, None)
+    asking = knn.QueryPack(pd.DataFrame({"query_id": range(1000), "embedding": [[float(i)] for i in range(1000)]}), spec)
+    block = knn.GalleryBlock([np.arange(1000)], np.arange(1000.0)[:, None], [], None, {})
+    frames = [len(found) for found in knn._score_all(asking, iter([block, block]), spec)]
+    assert sum(frames) == 2_000_000 and max(frames) <= 1 << 18
