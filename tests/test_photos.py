@@ -233,3 +233,11 @@ def test_rss_ranking_equals_the_rule_for_any_numbers_of_faces(spark, monkeypatch
                 gap = own - other if len(own) == len(other) else own[:, None] - other
                 expected.append((round(float(np.sqrt((gap**2).sum())), 9), path))
         assert sorted(found[name]) == sorted(expected)[:k]
+
+
+def test_whole_rss_rankings_are_made_a_few_pairs_at_a_time(monkeypatch):
+    monkeypatch.setattr(photo_ops, "_PAIRS", 50)
+    faces = np.random.default_rng(1).normal(size=(40, 4))
+    photos = photo_ops._Photos(np.array([f"p{i}" for i in range(40)], dtype=object), np.ones(40, int), faces)
+    frames = [len(found) for found in photo_ops._rss_ranked(photos, iter([photos]), None)]
+    assert sum(frames) == 1600 and max(frames) <= 50
