@@ -98,3 +98,12 @@ def test_seeded_fit_matches_numpy(spark):
     assert np.allclose(found["fixed_cost"], (distances(X, fixed).min(axis=1) ** 2).sum())
     named = clustering.photo_face_clusters(spark, data_dir(SMALL)).toPandas().set_index("vec_id")
     assert list(named.loc[order, "cluster_id"] - 1) == list(distances(X, fixed).argmin(axis=1))
+
+
+def test_method_comparison_ranks_no_more_than_the_top_tens(spark, monkeypatch):
+    def rank_all(*_):
+        raise AssertionError("the whole ranking is not asked for")
+
+    monkeypatch.setattr(photos, "rank_all", rank_all)
+    counts = photos.photo_method_comparison(spark, data_dir(SMALL)).groupBy("method").count().collect()
+    assert len(counts) == 3
