@@ -115,6 +115,16 @@ def test_days_are_emitted_when_they_close_and_again_when_late_rows_change_them(s
     assert emissions == [{}, {("2025-01-06", "m"): (2, 1), ("2025-01-07", "m"): (1, 1)}, {("2025-01-06", "m"): (3, 2)}]
 
 
+def test_a_table_of_many_files_arrives_in_few_batches(spark):
+    folder, out = work_dir(spark, "many-files"), work_dir(spark, "test-many-files")
+    spark.range(40).repartition(40, "id").write.option("maxRecordsPerFile", 1).parquet(f"{folder}/numbers.parquet")
+    batches = []
+    stream = jobs.table_stream(spark, folder, "numbers", "id long")
+    jobs.run_to_end(stream, lambda batch, _: batches.append([r.id for r in batch.collect()]), out)
+    assert sorted(i for b in batches for i in b) == list(range(40))
+    assert 1 < len(batches) <= jobs.BACKLOG_BATCHES
+
+
 def test_streams_read_tables_stored_as_folders(spark, odd):
     tables = _folder_tables(spark, odd)
     cols = ["query_id", "rank", "vec_id"]

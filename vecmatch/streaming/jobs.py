@@ -11,6 +11,7 @@ state lives in the output table, not in executor memory.
 from __future__ import annotations
 
 import datetime
+import math
 import os
 from functools import reduce
 from typing import Callable
@@ -55,11 +56,24 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     query.awaitTermination()
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int = 1) -> DataFrame:
-    """A stream of one table's Parquet files, oldest first; the table is a folder of files or a single file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+#: Most micro-batches that the files of a table make at first.
+BACKLOG_BATCHES = 16
+
+
+def table_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None = None) -> DataFrame:
+    """A stream of one table's Parquet files, oldest first; the table is a folder of files or a single file.
+
+    A micro-batch takes ``max_files`` files, by default one, or more where the table would
+    make over ``BACKLOG_BATCHES`` batches.  Jobs look up or merge what earlier batches left, so
+    with one file per batch their work would grow with the square of the table.
+    """
     path = table_path(folder, table)
-    if is_folder(spark, path):
+    in_folder = is_folder(spark, path)
+    if max_files is None:
+        files = [f for f in children(spark, path, "") if f[0] not in "._"] if in_folder else [path]
+        max_files = max(1, math.ceil(len(files) / BACKLOG_BATCHES))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if in_folder:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
 
