@@ -152,3 +152,13 @@ def test_near_pairs_equal_brute_force_next_to_a_radius():
     exact = cells.distances(a, b, *np.indices((60, 60)).reshape(2, -1)).reshape(60, 60)
     assert np.allclose(apart, exact, atol=1e-14)
     assert sorted(zip(rows, columns, levels)) == [(i, j, int(exact[i, j] > 0.5)) for i, j in zip(*np.nonzero(exact <= 0.6))]
+
+
+def test_blocks_meet_without_another_shuffle_of_their_vectors(faces):
+    table, rows, apart = faces
+    plan = cells.survey(table, 0.3)
+    placed = cells.place_in_cells(table.select("vec_id", "embedding"), plan, 0.3)
+    count = lambda left, right: nearby._close_pairs(0.3)(left, right).select(["distance"])
+    met = cells.meet(placed, cells.visits_within(plan, 0.3), count, "distance double")
+    assert "Exchange" not in met._jdf.queryExecution().executedPlan().toString()
+    assert met.count() == np.triu(apart <= 0.3, 1).sum()
