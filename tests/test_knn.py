@@ -164,3 +164,36 @@ def test_pairs_become_rows_a_few_at_a_time():
     block = knn.GalleryBlock([np.arange(1000)], np.arange(1000.0)[:, None], [], None, {})
     frames = [len(found) for found in knn._score_all(asking, iter([block, block]), spec)]
     assert sum(frames) == 2_000_000 and max(frames) <= 1 << 18
+
+
+def _asking(count, **options):
+    spec = knn.KnnSpec(("query_id",), ("vec_id",), "embedding", "embedding", 3, None, **options)
+    vectors = np.random.default_rng(1).normal(size=(count, 8))
+    frame = pd.DataFrame({"query_id": range(count), "embedding": list(vectors), "probes": [np.array([i % 4, 5]) for i in range(count)]})
+    return spec, vectors, knn.QueryPack(frame, spec)
+
+
+def test_clusters_are_compared_only_with_the_queries_that_probe_them(monkeypatch):
+    spec, asked, pack = _asking(40, probe_col="probes", cluster_col="cluster_id")
+    vectors, cluster = np.random.default_rng(2).normal(size=(600, 8)), np.arange(600) % 6
+    compared, screened = [], knn._screened
+    monkeypatch.setattr(knn, "_screened", lambda q, x, *rest: compared.append(len(q) * len(x)) or screened(q, x, *rest))
+    block = knn.GalleryBlock([np.arange(600)], vectors, [], cluster, {})
+    found = pd.concat(knn._score_all(pack, iter([block]), spec)).sort_values(["_q", "distance"]).groupby("_q").head(3)
+    assert sum(compared) == 40 * 2 * 100
+    apart = np.linalg.norm(asked[:, None] - vectors, axis=2)
+    for query, rows in found.groupby("_q"):
+        reach = np.flatnonzero(np.isin(cluster, [query % 4, 5]))
+        assert rows["vec_id"].tolist() == reach[np.argsort(apart[query, reach])[:3]].tolist()
+
+
+@pytest.mark.parametrize("far", [0.0, 1e3, 1e12, 1e160])
+def test_rounding_of_the_screening_product_loses_no_neighbour(far):
+    spec, asked, pack = _asking(30)
+    near = asked.repeat(5, axis=0) + np.random.default_rng(3).normal(size=(150, 8)) * 1e-6  # closer than single precision tells apart
+    vectors = np.vstack([near, np.full((1, 8), far)])
+    block = knn.GalleryBlock([np.arange(151)], vectors, [], None, {})
+    found = pd.concat(knn._score_all(pack, iter([block]), spec))
+    with np.errstate(over="ignore"):
+        apart = np.sqrt(((asked[:, None] - vectors) ** 2).sum(axis=2))
+    assert [rows["vec_id"].tolist() for _, rows in found.groupby("_q")] == np.argsort(apart, axis=1)[:, :3].tolist()
