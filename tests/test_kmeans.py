@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 import support
+from vecmatch.operators.centroids import CentroidTiles
 from vecmatch.operators import centroids
 from vecmatch.operators import kmeans as km
 from vecmatch.plans import clustering, common
@@ -209,3 +210,9 @@ def test_many_clusters_are_compared_in_parts(spark, monkeypatch):
     stats = km.lloyd_pass(table, start, before)
     assert (stats.sizes == np.bincount(label, minlength=150)).all() and stats.moved == (label != _nearest(X, before)[0]).sum()
     assert stats.cost == sq.sum() and all((stats.sums[k] == X[label == k].sum(axis=0)).all() for k in range(150))
+
+
+def test_a_vector_too_long_for_its_square_joins_the_centroid_it_equals():
+    centroids = np.array([[0.0, 0.0], [1e160, 0.0], [0.0, 1.0]])
+    label, squares = CentroidTiles(centroids).nearest(centroids[::-1])
+    assert label.tolist() == [2, 1, 0] and squares.tolist() == [0.0, 0.0, 0.0]

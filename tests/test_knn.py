@@ -176,8 +176,8 @@ def _asking(count, **options):
 def test_clusters_are_compared_only_with_the_queries_that_probe_them(monkeypatch):
     spec, asked, pack = _asking(40, probe_col="probes", cluster_col="cluster_id")
     vectors, cluster = np.random.default_rng(2).normal(size=(600, 8)), np.arange(600) % 6
-    compared, screened = [], knn._screened
-    monkeypatch.setattr(knn, "_screened", lambda q, x, *rest: compared.append(len(q) * len(x)) or screened(q, x, *rest))
+    compared, screen = [], knn.screened
+    monkeypatch.setattr(knn, "screened", lambda q, x, *rest: compared.append(len(q) * len(x)) or screen(q, x, *rest))
     block = knn.GalleryBlock([np.arange(600)], vectors, [], cluster, {})
     found = pd.concat(knn._score_all(pack, iter([block]), spec)).sort_values(["_q", "distance"]).groupby("_q").head(3)
     assert sum(compared) == 40 * 2 * 100
