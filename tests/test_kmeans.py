@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 import support
-from vecmatch.operators.centroids import CentroidTiles
 from vecmatch.operators import centroids
 from vecmatch.operators import kmeans as km
 from vecmatch.plans import clustering, common
@@ -213,6 +212,6 @@ def test_many_clusters_are_compared_in_parts(spark, monkeypatch):
 
 
 def test_a_vector_too_long_for_its_square_joins_the_centroid_it_equals():
-    centroids = np.array([[0.0, 0.0], [1e160, 0.0], [0.0, 1.0]])
-    label, squares = CentroidTiles(centroids).nearest(centroids[::-1])
-    assert label.tolist() == [2, 1, 0] and squares.tolist() == [0.0, 0.0, 0.0]
+    C = np.array([[0.0, 0.0], [1e160, 0.0], [0.0, 1.0]])
+    label, sq = centroids.CentroidTiles(C).nearest(C[::-1])
+    assert label.tolist() == [2, 1, 0] and sq.tolist() == [0.0, 0.0, 0.0]
